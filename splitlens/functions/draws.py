@@ -1,0 +1,99 @@
+"""Reproducible random draws as column expressions.
+
+Seeded ``rand()`` depends on how rows are partitioned. Here every uniform
+comes from a hash of ``(seed, stream, draw_id)`` instead, so a draw is a pure
+function of its coordinates: the same seed gives the same draws on any
+cluster and any partitioning, and every expression stays JVM-side.
+
+Gamma variates follow Marsaglia and Tsang, "A Simple Method for Generating
+Gamma Variables" (ACM TOMS 26(3), 2000), with a fixed number of unrolled
+attempts; shapes below one use the boost ``G(a) = G(a + 1) * U^(1/a)``.
+A Beta variate is ``G_a / (G_a + G_b)``.
+
+A draw is built in four projections so that each generated method stays
+small enough to compile: :func:`gamma_hashes` (64-bit hashes, two 32-bit
+uniforms each), :func:`gamma_variates` (normals, uniforms and constants),
+:func:`gamma_attempts` (the accept-reject tests) and :func:`gamma_value`.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_TWO_POW_32 = float(2**32)
+_LOW_32 = 0xFFFFFFFF
+
+ATTEMPTS = 4
+# Uniforms one gamma draw consumes: three per attempt (two for Box-Muller,
+# one to accept) and one for the boost of small shapes.
+UNIFORMS_PER_GAMMA = 3 * ATTEMPTS + 1
+HASHES_PER_GAMMA = (UNIFORMS_PER_GAMMA + 1) // 2
+
+
+def gamma_hashes(prefix: str, seed: Column, stream: int, draw_id: Column) -> list[Column]:
+    """The hash columns one gamma draw consumes, ``<prefix>_h<j>``."""
+    return [
+        F.xxhash64(seed, F.lit(stream * HASHES_PER_GAMMA + j), draw_id).alias(f"{prefix}_h{j}")
+        for j in range(HASHES_PER_GAMMA)
+    ]
+
+
+def _uniform(prefix: str, j: int) -> Column:
+    h = F.col(f"{prefix}_h{j // 2}")
+    bits = F.shiftrightunsigned(h, 32) if j % 2 == 0 else h.bitwiseAND(F.lit(_LOW_32))
+    return (bits.cast("double") + F.lit(0.5)) / F.lit(_TWO_POW_32)
+
+
+def gamma_variates(prefix: str, shape: Column) -> list[Column]:
+    """Normals ``<prefix>_x<k>`` (Box-Muller), uniforms ``<prefix>_u<k>`` and
+    ``<prefix>_boost``, and the Marsaglia-Tsang constants ``<prefix>_d``, ``<prefix>_c``."""
+    boosted = F.when(shape < F.lit(1.0), shape + F.lit(1.0)).otherwise(shape)
+    d = boosted - F.lit(1.0 / 3.0)
+    cols = [d.alias(f"{prefix}_d"), (F.lit(1.0) / F.sqrt(F.lit(9.0) * d)).alias(f"{prefix}_c")]
+    for k in range(ATTEMPTS):
+        u1, u2 = _uniform(prefix, 3 * k), _uniform(prefix, 3 * k + 1)
+        normal = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2.0 * math.pi) * u2)
+        cols.append(normal.alias(f"{prefix}_x{k}"))
+        cols.append(_uniform(prefix, 3 * k + 2).alias(f"{prefix}_u{k}"))
+    cols.append(_uniform(prefix, 3 * ATTEMPTS).alias(f"{prefix}_boost"))
+    return cols
+
+
+def gamma_attempts(prefix: str) -> list[Column]:
+    """Per attempt ``k``: the candidate ``<prefix>_v<k> = d (1 + c x)^3`` and whether it is accepted."""
+    d, c = F.col(f"{prefix}_d"), F.col(f"{prefix}_c")
+    cols = []
+    for k in range(ATTEMPTS):
+        x, u = F.col(f"{prefix}_x{k}"), F.col(f"{prefix}_u{k}")
+        v = F.pow(F.lit(1.0) + c * x, F.lit(3.0))
+        accept = (v > F.lit(0.0)) & (F.log(u) < F.lit(0.5) * x * x + d - d * v + d * F.log(v))
+        cols.append((d * v).alias(f"{prefix}_v{k}"))
+        cols.append(F.coalesce(accept, F.lit(False)).alias(f"{prefix}_ok{k}"))
+    cols.append(F.col(f"{prefix}_d"))
+    cols.append(F.col(f"{prefix}_boost"))
+    return cols
+
+
+def gamma_value(prefix: str, shape: Column) -> Column:
+    """The Gamma(shape, 1) draw from the columns of :func:`gamma_attempts`.
+
+    Null when the shape is null or not positive.
+    """
+    result = None
+    for k in range(ATTEMPTS):
+        ok, v = F.col(f"{prefix}_ok{k}"), F.col(f"{prefix}_v{k}")
+        result = F.when(ok, v) if result is None else result.when(ok, v)
+    # Four rejections in a row have probability below 1e-5 for shapes >= 1;
+    # the mode of the distribution stands in for that draw.
+    draw = result.otherwise(F.col(f"{prefix}_d"))
+    boost = F.pow(F.col(f"{prefix}_boost"), F.lit(1.0) / shape)
+    value = F.when(shape < F.lit(1.0), draw * boost).otherwise(draw)
+    return F.when(shape > F.lit(0.0), value)
+
+
+def beta_from_gammas(ga: Column, gb: Column) -> Column:
+    """``G_a / (G_a + G_b)``; null when either gamma is null."""
+    return F.try_divide(ga, ga + gb)
