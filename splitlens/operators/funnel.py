@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from splitlens.functions.dates import utc_date
 from splitlens.operators import assignments as assign
+from splitlens.operators.cohort import CLEAN_CONTAMINATION
 from splitlens.sources.raw import RawSources
 
 HYBRID = "hybrid"
@@ -301,3 +302,111 @@ def step_funnel(stages: DataFrame, step_events: DataFrame, steps: Sequence[str]
         .groupBy(*VISITOR_KEYS, "step")
         .agg(F.first("start_date").alias("start_date"), F.first("complete_date").alias("complete_date"))
     )
+
+
+def base_experiment_table(sources: RawSources, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
+    """Every assignment with its experiment window, eligibility, funnel dates and quality flags.
+
+    One row per (experiment, logged id, variant), duplicates and
+    unconfigured experiments included. Eligibility applies to primary
+    assignments only; funnel dates and revenue are filled for eligible
+    visitors and stay null (money 0) elsewhere. Persons without finance
+    records stay.
+    """
+    rows = assign.assignments(sources.web_hits, sources.id_links)
+    daily = finance_daily(sources.finance_events)
+    config = sources.experiments.select("experiment_name", "start_date", "end_date")
+    dated = (
+        rows.join(config, "experiment_name", "left")
+        .withColumn("exposure_date", utc_date("first_exposure_ts"))
+        .withColumn(
+            "in_window",
+            (F.col("exposure_date") >= F.col("start_date")) & (F.col("exposure_date") <= F.col("end_date")),
+        )
+    )
+    flagged = eligibility(dated, first_conversions(daily)).withColumn(
+        "is_eligible_visitor",
+        F.coalesce((F.col("duplication_rank") == 1) & F.col("is_eligible_visitor"), F.lit(False)),
+    )
+    stages = funnel_stages(eligible_visitors(sources), daily, lookback_days).select(
+        *assign.ASSIGNMENT_KEYS,
+        "activation_date",
+        "conversion_date",
+        "booking_date",
+        "booking_finance_id",
+        "nb_mrr",
+        "total_revenue",
+    )
+    accounts = sources.accounts.select("person_id", "user_type", "is_fraud", "is_closed")
+    return (
+        flagged.join(accounts, "person_id", "left")
+        .join(stages, list(assign.ASSIGNMENT_KEYS), "left")
+        .select(
+            *assign.ASSIGNMENT_KEYS,
+            "person_id",
+            "first_exposure_ts",
+            "exposure_date",
+            "device_type",
+            "traffic_source",
+            "region",
+            "exposures",
+            "duplication_rank",
+            "contamination_flag",
+            "start_date",
+            "end_date",
+            "in_window",
+            "prior_conversion_date",
+            "is_eligible_visitor",
+            "user_type",
+            "activation_date",
+            "conversion_date",
+            "booking_date",
+            "booking_finance_id",
+            F.coalesce(F.col("nb_mrr"), F.lit(0.0)).alias("nb_mrr"),
+            F.coalesce(F.col("total_revenue"), F.lit(0.0)).alias("total_revenue"),
+            "is_fraud",
+            "is_closed",
+        )
+    )
+
+
+def funnel_stage_counts(curated: DataFrame) -> DataFrame:
+    """Uncontaminated persons at each funnel stage and booked money, per experiment and variant."""
+    return (
+        curated.filter(F.col("contamination_flag") == F.lit(CLEAN_CONTAMINATION))
+        .groupBy("experiment_name", "variant")
+        .agg(
+            F.count(F.lit(1)).alias("visitors"),
+            F.count_if("is_activated").alias("activated"),
+            F.count_if("is_converted").alias("converted"),
+            F.count_if("new_booking_flag").alias("booked"),
+            F.sum("nb_mrr").alias("total_new_mrr"),
+            F.sum("total_revenue").alias("total_revenue"),
+        )
+    )
+
+
+def curated_as_outcomes(curated: DataFrame) -> DataFrame:
+    """Curated rows in the user-level outcomes layout the reports read.
+
+    The person is the user, every row is an eligible primary row, so the
+    rows pass the clean-cohort filter unchanged when uncontaminated.
+    """
+    return curated.select(
+        F.col("person_id").alias("user_id"),
+        "experiment_name",
+        "variant",
+        "first_exposure_date",
+        "region",
+        "device_type",
+        "package_group",
+        "list_size_group",
+        F.lit(True).alias("is_eligible_visitor"),
+        "is_activated",
+        "is_converted",
+        "new_booking_flag",
+        "nb_mrr",
+        "total_revenue",
+        "contamination_flag",
+        F.lit(1).alias("duplication_rank"),
+    )

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitlens.operators import aggregate, bayesian, cohort, compare, frequentist
+from splitlens.operators import aggregate, bayesian, cohort, compare, deepdive, frequentist
 from splitlens.sources import readers
 
 # Experiment used by the single-experiment readouts of the extract.
@@ -155,6 +155,16 @@ def segment_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregate.segment_users_approx(_clean(spark, data_dir))
 
 
-def outcome_mrr_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean rows with a variant and an amount: the population of the outlier views."""
-    return _clean(spark, data_dir).filter(F.col("variant").isNotNull() & F.col("nb_mrr").isNotNull())
+def segment_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatment against control inside each region, device, package and list-size segment."""
+    return deepdive.segment_comparison(_clean(spark, data_dir), deepdive.SEGMENT_DIMENSIONS)
+
+
+def outlier_slice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users above their experiment's 99th percentile of new-booking MRR."""
+    return deepdive.outlier_slice(_clean(spark, data_dir))
+
+
+def outlier_threshold_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based 99th percentile of new-booking MRR per experiment."""
+    return deepdive.outlier_threshold_approx(_clean(spark, data_dir))

@@ -15,13 +15,17 @@ from pyspark.sql.types import StructType
 PARTITION_COLUMN = "experiment_name"
 
 
-def replace_table(df: DataFrame, name: str) -> DataFrame:
+def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFrame:
     """Materialise ``df`` as catalog table ``name``, replacing any earlier version.
 
-    Returns the table as read back. Rerunning with the same input leaves the
-    same table.
+    ``path`` stores the table's files there (an external table) instead of
+    under the session's warehouse folder. Returns the table as read back.
+    Rerunning with the same input leaves the same table.
     """
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
+    writer = df.write.mode("overwrite").format("parquet")
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
     return df.sparkSession.table(name)
 
 
