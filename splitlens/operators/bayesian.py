@@ -1,21 +1,24 @@
 """Beta-Binomial comparison of each treatment with its control.
 
-Posterior summaries are Monte Carlo estimates from hashed draws (see
-``splitlens.functions.draws``): every comparison uses the same draw ids, as
-a fixed seed per comparison would, and results do not depend on
-partitioning. The work grows with comparisons times draws, never with
-users: each comparison is expanded into fixed-size chunks of draws spread
-over all tasks, then summarised with one grouped aggregation.
+Posterior summaries are Monte Carlo estimates. Every comparison uses the
+same seeded random stream, as a fixed seed per comparison would, and results
+do not depend on partitioning. The work grows with comparisons times draws,
+never with users: each comparison is expanded into fixed-size chunks of
+draws spread over all tasks, drawn with vectorised NumPy inside the tasks,
+then summarised with one grouped aggregation in Spark.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from splitlens.functions import draws, stats
+from splitlens.functions import stats
 from splitlens.operators.frequentist import rate_pairs
 
 DEFAULT_DRAWS = 50_000
@@ -80,57 +83,66 @@ def _valid(a_c: Column, b_c: Column, a_t: Column, b_t: Column) -> Column:
     return F.coalesce((a_c > 0) & (b_c > 0) & (a_t > 0) & (b_t > 0), F.lit(False))
 
 
-def posterior_comparison(
+def _sample_chunks(seed: int, draws_per_chunk: int, n_draws: int, key_names: list[str]):
+    """The per-partition sampler: one block of draws per (comparison, chunk) row.
+
+    The generator of chunk ``k`` is seeded with ``(seed, k)`` only, so every
+    comparison sees the same random stream (as one fixed seed per comparison
+    would) and the result does not depend on how rows are partitioned.
+    Control draws come first, then treatment draws, from that generator.
+    """
+
+    def sample(batches):
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                chunk = int(row.chunk)
+                size = min(draws_per_chunk, n_draws - chunk * draws_per_chunk)
+                keys = {name: getattr(row, name) for name in key_names}
+                if not row.valid:
+                    yield pd.DataFrame({**{k: [v] for k, v in keys.items()}, "theta_c": [None], "theta_t": [None]})
+                    continue
+                rng = np.random.Generator(np.random.PCG64(np.random.SeedSequence([seed, chunk])))
+                theta_c = rng.beta(row.a_c, row.b_c, size)
+                theta_t = rng.beta(row.a_t, row.b_t, size)
+                yield pd.DataFrame({**keys, "theta_c": theta_c, "theta_t": theta_t})
+
+    return sample
+
+
+def posterior_draws(
     shapes: DataFrame,
     n_draws: int = DEFAULT_DRAWS,
     seed: int = DEFAULT_SEED,
     by: Sequence[str] = (),
 ) -> DataFrame:
-    """Monte Carlo summary of ``theta_t - theta_c`` for every comparison in ``shapes``.
-
-    Gives the posterior means of both rates and of their difference, the
-    2.5th and 97.5th percentiles of the difference, the mean and interval of
-    the relative lift ``(theta_t - theta_c) / theta_c`` (draws with
-    ``theta_c = 0`` ignored), and the share of draws with ``theta_t >
-    theta_c``. Comparisons with a non-positive shape keep their row with null
-    estimates. Percentiles are exact; their memory is bounded by ``n_draws``
-    per comparison, whatever the data size.
+    """One row per comparison and draw: ``theta_c``, ``theta_t``, their difference,
+    relative lift (null where ``theta_c = 0``) and whether the treatment wins.
+
+    Each comparison is expanded into chunks of ``DRAWS_PER_CHUNK`` draws and
+    the chunks are spread over all tasks, where NumPy draws each block in one
+    vectorised call and hands it back through Arrow. The work grows with
+    comparisons times draws, never with users. Comparisons with a
+    non-positive shape get a single draw of nulls, so their row survives the
+    summary.
     """
     keys = ["experiment_name", *by, "variant", "metric"]
     valid = _valid(F.col("a_c"), F.col("b_c"), F.col("a_t"), F.col("b_t"))
     n_chunks = max(1, -(-n_draws // DRAWS_PER_CHUNK))
-    # Invalid comparisons get a single null draw, so their row survives.
-    chunks = shapes.withColumn("valid", valid).withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0), F.when(F.col("valid"), F.lit(n_chunks - 1)).otherwise(F.lit(0))))
+    last_chunk = F.when(F.col("valid"), F.lit(n_chunks - 1)).otherwise(F.lit(0))
+    chunks = (
+        shapes.select(*keys, "a_c", "b_c", "a_t", "b_t")
+        .withColumn("valid", valid)
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
     )
     parallelism = shapes.sparkSession.sparkContext.defaultParallelism
     spread = chunks.repartition(parallelism, *keys, "chunk")
-    first = F.col("chunk") * F.lit(DRAWS_PER_CHUNK)
-    last = F.least(first + F.lit(DRAWS_PER_CHUNK - 1), F.lit(n_draws - 1))
-    drawn = spread.withColumn(
-        "draw_id", F.explode(F.sequence(first.cast("bigint"), F.when(F.col("valid"), last).otherwise(first).cast("bigint")))
-    )
-    s = F.lit(seed).cast("bigint")
-    draw_id = F.col("draw_id")
-    # One gamma per Beta shape; each arm owns its own block of streams.
-    arms = (("ac", "a_c"), ("bc", "b_c"), ("at", "a_t"), ("bt", "b_t"))
-    carried = [*keys, "valid", *[shape for _, shape in arms]]
-    hashed = drawn.select(
-        *carried, *[c for i, (prefix, _) in enumerate(arms) for c in draws.gamma_hashes(prefix, s, i, draw_id)]
+    key_fields = [f for f in shapes.schema.fields if f.name in keys]
+    schema = StructType(
+        [*sorted(key_fields, key=lambda f: keys.index(f.name)),
+         StructField("theta_c", DoubleType(), True), StructField("theta_t", DoubleType(), True)]
     )
-    variates = hashed.select(
-        *carried, *[c for prefix, shape in arms for c in draws.gamma_variates(prefix, F.col(shape))]
-    )
-    attempts = variates.select(*carried, *[c for prefix, _ in arms for c in draws.gamma_attempts(prefix)])
-    gammas = attempts.select(
-        *keys, "valid", *[draws.gamma_value(prefix, F.col(shape)).alias(f"g_{prefix}") for prefix, shape in arms]
-    )
-    thetas = gammas.select(
-        *keys,
-        F.when(F.col("valid"), draws.beta_from_gammas(F.col("g_ac"), F.col("g_bc"))).alias("theta_c"),
-        F.when(F.col("valid"), draws.beta_from_gammas(F.col("g_at"), F.col("g_bt"))).alias("theta_t"),
-    )
-    sampled = thetas.select(
+    thetas = spread.mapInPandas(_sample_chunks(seed, DRAWS_PER_CHUNK, n_draws, keys), schema)
+    return thetas.select(
         *keys,
         "theta_c",
         "theta_t",
@@ -138,6 +150,16 @@ def posterior_comparison(
         F.when(F.col("theta_c") > 0, (F.col("theta_t") - F.col("theta_c")) / F.col("theta_c")).alias("rel"),
         F.when(F.col("theta_c").isNotNull(), (F.col("theta_t") > F.col("theta_c")).cast("double")).alias("win"),
     )
+
+
+def summarise_draws(sampled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Posterior means, 95% intervals and win probability per comparison.
+
+    Percentiles are exact and interpolate linearly between order
+    statistics; their memory is bounded by the draws of one comparison,
+    whatever the size of the data behind the counts.
+    """
+    keys = ["experiment_name", *by, "variant", "metric"]
     bounds = F.array(F.lit(0.025), F.lit(0.975))
     summary = sampled.groupBy(*keys).agg(
         F.avg("theta_c").alias("posterior_mean_control"),
@@ -162,6 +184,24 @@ def posterior_comparison(
     )
 
 
+def posterior_comparison(
+    shapes: DataFrame,
+    n_draws: int = DEFAULT_DRAWS,
+    seed: int = DEFAULT_SEED,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Monte Carlo summary of ``theta_t - theta_c`` for every comparison in ``shapes``.
+
+    Gives the posterior means of both rates and of their difference, the
+    2.5th and 97.5th percentiles of the difference, the mean and interval of
+    the relative lift ``(theta_t - theta_c) / theta_c`` (draws with
+    ``theta_c = 0`` ignored), and the share of draws with ``theta_t >
+    theta_c``. Comparisons with a non-positive shape keep their row with null
+    estimates.
+    """
+    return summarise_draws(posterior_draws(shapes, n_draws, seed, by), by)
+
+
 def bayesian_report(
     count_pairs: DataFrame,
     a_prior: float = 1.0,
