@@ -1,11 +1,11 @@
 """Beta-Binomial comparison of each treatment with its control.
 
-Posterior summaries are Monte Carlo estimates. Every comparison uses the
-same seeded random stream, as a fixed seed per comparison would, and results
-do not depend on partitioning. The work grows with comparisons times draws,
-never with users: each comparison is expanded into fixed-size chunks of
-draws spread over all tasks, drawn with vectorised NumPy inside the tasks,
-then summarised with one grouped aggregation in Spark.
+Posterior shapes come from Spark aggregations over the users; posterior
+summaries are Monte Carlo estimates. Every comparison uses the same seeded
+random stream, as a fixed seed per comparison would, and results do not
+depend on partitioning. The sampling work grows with comparisons times
+draws, never with users: comparison rows are spread over all tasks and each
+is drawn and summarised with vectorised NumPy where it lands.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -23,7 +23,6 @@ from splitlens.operators.frequentist import rate_pairs
 
 DEFAULT_DRAWS = 50_000
 DEFAULT_SEED = 42
-DRAWS_PER_CHUNK = 5_000
 
 # Two-sided 95% normal quantile, to the six decimals the interval is defined with.
 Z_975 = 1.959964
@@ -79,109 +78,68 @@ def posterior_shapes(
     )
 
 
-def _valid(a_c: Column, b_c: Column, a_t: Column, b_t: Column) -> Column:
-    return F.coalesce((a_c > 0) & (b_c > 0) & (a_t > 0) & (b_t > 0), F.lit(False))
-
+SUMMARY_COLUMNS = (
+    "posterior_mean_control",
+    "posterior_mean_treatment",
+    "posterior_mean_diff",
+    "diff_ci_low",
+    "diff_ci_high",
+    "posterior_mean_rel_lift",
+    "rel_lift_ci_low",
+    "rel_lift_ci_high",
+    "prob_treatment_greater",
+)
 
-def _sample_chunks(seed: int, draws_per_chunk: int, n_draws: int, key_names: list[str]):
-    """The per-partition sampler: one block of draws per (comparison, chunk) row.
 
-    The generator of chunk ``k`` is seeded with ``(seed, k)`` only, so every
-    comparison sees the same random stream (as one fixed seed per comparison
-    would) and the result does not depend on how rows are partitioned.
-    Control draws come first, then treatment draws, from that generator.
-    """
+def summarise_posterior(a_c: float, b_c: float, a_t: float, b_t: float, n_draws: int, seed: int) -> tuple:
+    """Monte Carlo summary of one comparison, drawn with a generator seeded by ``seed``.
 
-    def sample(batches):
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                chunk = int(row.chunk)
-                size = min(draws_per_chunk, n_draws - chunk * draws_per_chunk)
-                keys = {name: getattr(row, name) for name in key_names}
-                if not row.valid:
-                    yield pd.DataFrame({**{k: [v] for k, v in keys.items()}, "theta_c": [None], "theta_t": [None]})
-                    continue
-                rng = np.random.Generator(np.random.PCG64(np.random.SeedSequence([seed, chunk])))
-                theta_c = rng.beta(row.a_c, row.b_c, size)
-                theta_t = rng.beta(row.a_t, row.b_t, size)
-                yield pd.DataFrame({**keys, "theta_c": theta_c, "theta_t": theta_t})
-
-    return sample
-
-
-def posterior_draws(
-    shapes: DataFrame,
-    n_draws: int = DEFAULT_DRAWS,
-    seed: int = DEFAULT_SEED,
-    by: Sequence[str] = (),
-) -> DataFrame:
-    """One row per comparison and draw: ``theta_c``, ``theta_t``, their difference,
-    relative lift (null where ``theta_c = 0``) and whether the treatment wins.
-
-    Each comparison is expanded into chunks of ``DRAWS_PER_CHUNK`` draws and
-    the chunks are spread over all tasks, where NumPy draws each block in one
-    vectorised call and hands it back through Arrow. The work grows with
-    comparisons times draws, never with users. Comparisons with a
-    non-positive shape get a single draw of nulls, so their row survives the
-    summary.
+    Control draws come first, then treatment draws. Percentiles interpolate
+    linearly between order statistics; relative lifts skip draws with
+    ``theta_c = 0``.
     """
-    keys = ["experiment_name", *by, "variant", "metric"]
-    valid = _valid(F.col("a_c"), F.col("b_c"), F.col("a_t"), F.col("b_t"))
-    n_chunks = max(1, -(-n_draws // DRAWS_PER_CHUNK))
-    last_chunk = F.when(F.col("valid"), F.lit(n_chunks - 1)).otherwise(F.lit(0))
-    chunks = (
-        shapes.select(*keys, "a_c", "b_c", "a_t", "b_t")
-        .withColumn("valid", valid)
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0), last_chunk)))
-    )
-    parallelism = shapes.sparkSession.sparkContext.defaultParallelism
-    spread = chunks.repartition(parallelism, *keys, "chunk")
-    key_fields = [f for f in shapes.schema.fields if f.name in keys]
-    schema = StructType(
-        [*sorted(key_fields, key=lambda f: keys.index(f.name)),
-         StructField("theta_c", DoubleType(), True), StructField("theta_t", DoubleType(), True)]
-    )
-    thetas = spread.mapInPandas(_sample_chunks(seed, DRAWS_PER_CHUNK, n_draws, keys), schema)
-    return thetas.select(
-        *keys,
-        "theta_c",
-        "theta_t",
-        (F.col("theta_t") - F.col("theta_c")).alias("delta"),
-        F.when(F.col("theta_c") > 0, (F.col("theta_t") - F.col("theta_c")) / F.col("theta_c")).alias("rel"),
-        F.when(F.col("theta_c").isNotNull(), (F.col("theta_t") > F.col("theta_c")).cast("double")).alias("win"),
+    rng = np.random.Generator(np.random.PCG64(seed))
+    theta_c = rng.beta(a_c, b_c, n_draws)
+    theta_t = rng.beta(a_t, b_t, n_draws)
+    delta = theta_t - theta_c
+    nonzero = theta_c > 0
+    rel = delta[nonzero] / theta_c[nonzero]
+    diff_low, diff_high = np.quantile(delta, [0.025, 0.975])
+    if rel.size:
+        rel_mean = float(rel.mean())
+        rel_low, rel_high = (float(v) for v in np.quantile(rel, [0.025, 0.975]))
+    else:
+        rel_mean = rel_low = rel_high = None
+    return (
+        float(theta_c.mean()),
+        float(theta_t.mean()),
+        float(delta.mean()),
+        float(diff_low),
+        float(diff_high),
+        rel_mean,
+        rel_low,
+        rel_high,
+        float((theta_t > theta_c).mean()),
     )
 
 
-def summarise_draws(sampled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Posterior means, 95% intervals and win probability per comparison.
+def _summarise_partition(keys: list[str], n_draws: int, seed: int):
+    """The per-partition step: one summary row per comparison row."""
 
-    Percentiles are exact and interpolate linearly between order
-    statistics; their memory is bounded by the draws of one comparison,
-    whatever the size of the data behind the counts.
-    """
-    keys = ["experiment_name", *by, "variant", "metric"]
-    bounds = F.array(F.lit(0.025), F.lit(0.975))
-    summary = sampled.groupBy(*keys).agg(
-        F.avg("theta_c").alias("posterior_mean_control"),
-        F.avg("theta_t").alias("posterior_mean_treatment"),
-        F.avg("delta").alias("posterior_mean_diff"),
-        F.percentile("delta", bounds).alias("diff_ci"),
-        F.avg("rel").alias("posterior_mean_rel_lift"),
-        F.percentile("rel", bounds).alias("rel_ci"),
-        F.avg("win").alias("prob_treatment_greater"),
-    )
-    return summary.select(
-        *keys,
-        "posterior_mean_control",
-        "posterior_mean_treatment",
-        "posterior_mean_diff",
-        F.col("diff_ci")[0].alias("diff_ci_low"),
-        F.col("diff_ci")[1].alias("diff_ci_high"),
-        "posterior_mean_rel_lift",
-        F.col("rel_ci")[0].alias("rel_lift_ci_low"),
-        F.col("rel_ci")[1].alias("rel_lift_ci_high"),
-        "prob_treatment_greater",
-    )
+    def summarise(batches):
+        for batch in batches:
+            out = {name: batch[name] for name in keys}
+            summaries = []
+            for a_c, b_c, a_t, b_t in zip(batch["a_c"], batch["b_c"], batch["a_t"], batch["b_t"]):
+                valid = all(v is not None and not pd.isna(v) and v > 0 for v in (a_c, b_c, a_t, b_t))
+                summaries.append(
+                    summarise_posterior(a_c, b_c, a_t, b_t, n_draws, seed) if valid else (None,) * len(SUMMARY_COLUMNS)
+                )
+            for i, name in enumerate(SUMMARY_COLUMNS):
+                out[name] = pd.Series([row[i] for row in summaries], dtype="float64")
+            yield pd.DataFrame(out)
+
+    return summarise
 
 
 def posterior_comparison(
@@ -198,8 +156,21 @@ def posterior_comparison(
     ``theta_c = 0`` ignored), and the share of draws with ``theta_t >
     theta_c``. Comparisons with a non-positive shape keep their row with null
     estimates.
+
+    Every comparison draws from a generator seeded with ``seed`` alone, as a
+    fixed seed per comparison would, so results do not depend on how rows are
+    partitioned. A comparison's draws are a fixed number set by ``n_draws``,
+    never by the data behind its counts, so one task draws and summarises
+    each comparison in memory and only the summary row leaves it; no draw is
+    ever shuffled. Comparisons are hashed over all tasks, so the work spreads
+    with the number of experiments.
     """
-    return summarise_draws(posterior_draws(shapes, n_draws, seed, by), by)
+    keys = ["experiment_name", *by, "variant", "metric"]
+    key_fields = sorted((f for f in shapes.schema.fields if f.name in keys), key=lambda f: keys.index(f.name))
+    schema = StructType([*key_fields, *[StructField(name, DoubleType(), True) for name in SUMMARY_COLUMNS]])
+    parallelism = shapes.sparkSession.sparkContext.defaultParallelism
+    spread = shapes.select(*keys, "a_c", "b_c", "a_t", "b_t").repartition(parallelism, *keys)
+    return spread.mapInPandas(_summarise_partition(keys, n_draws, seed), schema)
 
 
 def bayesian_report(
