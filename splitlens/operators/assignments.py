@@ -2,10 +2,14 @@
 
 Web hits are the largest input and carry a hot key: a shared pseudo-user id
 can hold a large share of all rows, in every arm. Each step here therefore
-reduces before it joins. Exposures are deduplicated on ``hit_id`` (uniform
-keys), grouped to one row per (experiment, logged id, variant) with
-map-side partial aggregation (so a hot id collapses before the exchange),
-and only that small assignment table meets the identity map.
+reduces before it joins. Exposures are deduplicated with a hash
+aggregation over their projected columns (re-sent copies are identical, and
+the key includes ``hit_id``, so a hot id spreads over all tasks), grouped to
+one row per (experiment, logged id, variant) with map-side partial
+aggregation (so a hot id collapses before the exchange), and only that small
+assignment table meets the identity map. Assignments are then partitioned by
+person once; the rank window and every later join on the person reuse that
+partitioning.
 """
 
 from __future__ import annotations
@@ -77,16 +81,19 @@ def exposures(web_hits: DataFrame) -> DataFrame:
     """Exposure hits with a logged id, experiment and variant; each ``hit_id`` once.
 
     The filter runs before the deduplication so it reaches the Parquet scan.
+    Copies of a hit are identical rows, so ``distinct`` over the projected
+    columns keeps each hit once; unlike ``dropDuplicates`` on the id alone it
+    runs as a code-generated hash aggregation rather than a sort.
     """
-    return dedupe_web_hits(
+    return (
         web_hits.filter(
             (F.col("hit_type") == F.lit(EXPOSURE))
             & F.col("user_id").isNotNull()
             & F.col("experiment_name").isNotNull()
             & F.col("variant").isNotNull()
-        ).select(
-            "hit_id", "ts", "user_id", "experiment_name", "variant", "device_type", "traffic_source", "region"
         )
+        .select("hit_id", "ts", "user_id", "experiment_name", "variant", "device_type", "traffic_source", "region")
+        .distinct()
     )
 
 
@@ -128,7 +135,10 @@ def rank_and_flag(assignments: DataFrame) -> DataFrame:
     )
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     single_variant = F.min("variant").over(whole) == F.max("variant").over(whole)
-    return assignments.withColumn("duplication_rank", F.row_number().over(ordered)).withColumn(
+    # Hash partitioning on the person satisfies this window and the later
+    # joins on person_id; a person holds few assignments, so it is not skewed.
+    by_person = assignments.repartition("person_id")
+    return by_person.withColumn("duplication_rank", F.row_number().over(ordered)).withColumn(
         "contamination_flag",
         F.when(single_variant, F.lit(CLEAN_CONTAMINATION)).otherwise(F.lit(CONTAMINATED)),
     )

@@ -18,12 +18,14 @@ Rules, all on UTC calendar dates and keyed on the person:
 Each stage takes the earliest *qualifying* event, so an early event that
 fails a rule never hides a later one that passes.
 
-Plan shape: finance events are deduplicated on ``finance_id`` and rolled up
-to one row per person and day (map-side partial aggregation, so a person
-with a very large number of events is still bounded by the days they were
-active). Each eligible visitor is joined once to its person's days, and the
-dependent stages are window aggregates over (experiment, person), which
-share one exchange and one sort.
+Plan shape: finance events are deduplicated and rolled up to one row per
+person and day (map-side partial aggregation, so a person with a very large
+number of events is still bounded by the days they were active). Each
+primary visitor is joined once to its person's days; the eligibility test
+and the dependent stages are window aggregates over (experiment, person),
+which share one exchange and one sort. Visitors arrive partitioned by
+person, so the joins with accounts and finance days do not shuffle them
+again.
 """
 
 from __future__ import annotations
@@ -79,7 +81,8 @@ CURATED_COLUMNS = (
 def finance_daily(finance_events: DataFrame) -> DataFrame:
     """One row per person and UTC day of finance activity.
 
-    Re-sent rows count once. Carries whether the day had an activation or a
+    Re-sent rows are identical copies and count once (a hash ``distinct``
+    over the projected columns, keyed by ``finance_id`` among them). Carries whether the day had an activation or a
     conversion, the day's first positive-MRR booking as
     ``struct(event_ts, finance_id, mrr)`` and the day's booked MRR (all
     bookings, zero and negative included).
@@ -89,7 +92,7 @@ def finance_daily(finance_events: DataFrame) -> DataFrame:
     positive = F.struct("event_ts", "finance_id", "mrr")
     return (
         finance_events.select("finance_id", "person_id", "event_ts", "kind", "mrr")
-        .dropDuplicates(["finance_id"])
+        .distinct()
         .withColumn("event_date", utc_date("event_ts"))
         .groupBy("person_id", "event_date")
         .agg(
@@ -146,12 +149,10 @@ def with_accounts(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     return rows.join(accounts.select("person_id", *ACCOUNT_COLUMNS), "person_id", "left")
 
 
-def eligible_visitors(sources: RawSources) -> DataFrame:
-    """Eligible primary assignments with dates, account attributes and first conversion."""
+def primary_visitors(sources: RawSources) -> DataFrame:
+    """Primary assignments of configured experiments, with the window test and account attributes."""
     rows = assign.assignments(sources.web_hits, sources.id_links)
-    daily = finance_daily(sources.finance_events)
-    elig = eligibility(visitors(rows, sources.experiments), first_conversions(daily))
-    return with_accounts(elig.filter(F.col("is_eligible_visitor")), sources.accounts)
+    return with_accounts(visitors(rows, sources.experiments), sources.accounts)
 
 
 def _lookback(lookback_days: int) -> Column:
@@ -159,14 +160,22 @@ def _lookback(lookback_days: int) -> Column:
 
 
 def funnel_stages(
-    eligible: DataFrame,
+    visitor_rows: DataFrame,
     daily: DataFrame,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     veto_pre_exposure_conversion: bool = True,
 ) -> DataFrame:
-    """Add funnel dates and money to eligible visitors; one row per visitor.
+    """Eligible visitors with funnel dates and money; one row per visitor.
+
+    ``visitor_rows`` are primary visitors with the window test and account
+    attributes (see :func:`primary_visitors`). Each is joined once to its
+    person's finance days; eligibility and every stage are then window
+    aggregates over (experiment, person) that share one exchange and one
+    sort, so the finance days are rolled up once for all of them.
 
-    Adds ``activation_date``, ``conversion_date``, ``booking_date``,
+    Adds ``first_conversion_date``, ``prior_conversion_date``,
+    ``is_eligible_visitor`` and then, for the eligible rows kept,
+    ``activation_date``, ``conversion_date``, ``booking_date``,
     ``booking_finance_id``, ``nb_mrr`` and ``total_revenue``. With
     ``lookback_days = 0`` every visitor follows the web rule; with
     ``veto_pre_exposure_conversion`` off, a conversion before exposure does
@@ -174,7 +183,15 @@ def funnel_stages(
     """
     w = Window.partitionBy(*VISITOR_KEYS)
     date = F.col("event_date")
-    joined = eligible.join(daily, "person_id", "left")
+    first_conversion = F.col("first_conversion_date")
+    eligible = (
+        visitor_rows.join(daily, "person_id", "left")
+        .withColumn("first_conversion_date", F.min(F.when(F.col("has_conversion"), date)).over(w))
+        .withColumn("prior_conversion_date", F.when(first_conversion < F.col("start_date"), first_conversion))
+        .withColumn("is_eligible_visitor", F.col("in_window") & F.col("prior_conversion_date").isNull())
+        .filter(F.col("is_eligible_visitor"))
+    )
+    joined = eligible
     activation_floor = F.date_sub(F.col("exposure_date"), _lookback(lookback_days))
     raw_activation = F.min(F.when(F.col("has_activation") & (date >= activation_floor), date)).over(w)
     vetoed = F.coalesce(F.col("first_conversion_date") < F.col("exposure_date"), F.lit(False))
@@ -205,7 +222,7 @@ def funnel_stages(
         "_revenue",
         F.sum(F.when(F.col("booking_date").isNotNull() & (date >= F.col("booking_date")), F.col("booked_mrr"))).over(w),
     )
-    carried = [c for c in eligible.columns if c not in VISITOR_KEYS]
+    carried = [c for c in eligible.columns if c not in VISITOR_KEYS and c not in daily.columns]
     return staged.groupBy(*VISITOR_KEYS).agg(
         *[F.first(c).alias(c) for c in carried],
         F.first("activation_date").alias("activation_date"),
@@ -246,7 +263,7 @@ def curated_from_stages(stages: DataFrame) -> DataFrame:
 def outcome_stages(sources: RawSources, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
     """Eligible visitors with every funnel stage, account attributes and assignment fields."""
     daily = finance_daily(sources.finance_events)
-    return funnel_stages(eligible_visitors(sources), daily, lookback_days)
+    return funnel_stages(primary_visitors(sources), daily, lookback_days)
 
 
 def curated_outcomes(sources: RawSources, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
@@ -328,7 +345,7 @@ def base_experiment_table(sources: RawSources, lookback_days: int = DEFAULT_LOOK
         "is_eligible_visitor",
         F.coalesce((F.col("duplication_rank") == 1) & F.col("is_eligible_visitor"), F.lit(False)),
     )
-    stages = funnel_stages(eligible_visitors(sources), daily, lookback_days).select(
+    stages = funnel_stages(primary_visitors(sources), daily, lookback_days).select(
         *assign.ASSIGNMENT_KEYS,
         "activation_date",
         "conversion_date",

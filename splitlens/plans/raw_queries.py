@@ -78,7 +78,7 @@ def prior_activity_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stages(src: RawSources, lookback_days: int = funnel.DEFAULT_LOOKBACK_DAYS, veto: bool = True) -> DataFrame:
     daily = funnel.finance_daily(src.finance_events)
-    return funnel.funnel_stages(funnel.eligible_visitors(src), daily, lookback_days, veto)
+    return funnel.funnel_stages(funnel.primary_visitors(src), daily, lookback_days, veto)
 
 
 def activation_web(spark: SparkSession, data_dir: str) -> DataFrame:
