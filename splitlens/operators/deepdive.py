@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from splitlens.functions.dates import month_start, utc_date, week_monday
 from splitlens.operators.cohort import CLEAN_CONTAMINATION
 from splitlens.operators.compare import CONTROL, pair_with_control
-from splitlens.operators.funnel import CURATED_COLUMNS, VISITOR_KEYS, curated_from_stages
+from splitlens.operators.funnel import CURATED_COLUMNS, VISITOR_KEYS, curated_columns, curated_from_stages
 from splitlens.operators.quantiles import exact_quantile
 
 TENURE_BANDS = ((90, "0-89"), (365, "90-364"))
@@ -27,24 +27,15 @@ PROSPECT = "prospect"
 SEGMENT_DIMENSIONS = ("region", "device_type", "package_group", "list_size_group")
 DETAIL_DIMENSIONS = ("tenure_band", "customer_status", "promo_type", "usage_band")
 
-DETAIL_EXTRA_COLUMNS = (
-    "tenure_days",
-    "tenure_band",
-    "customer_status",
-    "cohort_week",
-    "m1_retained",
-    "m2_retained",
-    "promo_type",
-    "emails_sent",
-    "logins",
-    "features_adopted",
-)
+TENURE_COLUMNS = ("tenure_days", "tenure_band", "customer_status", "cohort_week")
+USAGE_COLUMNS = ("emails_sent", "logins", "features_adopted")
+DETAIL_EXTRA_COLUMNS = (*TENURE_COLUMNS, "m1_retained", "m2_retained", "promo_type", *USAGE_COLUMNS)
 
 
-def tenure_cohorts(stages: DataFrame) -> DataFrame:
-    """Tenure, tenure band, exposure-week cohort and prospect or existing status.
+def tenure_columns() -> list[Column]:
+    """Tenure, tenure band, prospect or existing status and exposure-week cohort of a visitor row.
 
-    ``stages`` carries ``exposure_date`` and the account's ``created_date``
+    The row carries ``exposure_date`` and the account's ``created_date``
     (null without an account). A person is existing when the account was
     created on or before the first exposure; tenure is the day count between.
     """
@@ -55,13 +46,17 @@ def tenure_cohorts(stages: DataFrame) -> DataFrame:
     for upper, label in TENURE_BANDS:
         band = F.when(days < upper, F.lit(label)) if band is None else band.when(days < upper, F.lit(label))
     band = band.when(days.isNotNull(), F.lit(TENURE_TOP_BAND))
-    return stages.select(
-        *VISITOR_KEYS,
+    return [
         days.cast("int").alias("tenure_days"),
         band.alias("tenure_band"),
         F.when(existing, F.lit(EXISTING)).otherwise(F.lit(PROSPECT)).alias("customer_status"),
         week_monday(e).alias("cohort_week"),
-    )
+    ]
+
+
+def tenure_cohorts(stages: DataFrame) -> DataFrame:
+    """Tenure, tenure band, exposure-week cohort and prospect or existing status per visitor."""
+    return stages.select(*VISITOR_KEYS, *tenure_columns())
 
 
 def subscription_months(subscriptions: DataFrame) -> DataFrame:
@@ -151,20 +146,77 @@ def usage_metrics(stages: DataFrame, usage_events: DataFrame, window_days: int =
 
 
 def experiment_details(
-    stages: DataFrame, subscriptions: DataFrame, usage_events: DataFrame, as_of: str, window_days: int = 30
+    stages: DataFrame,
+    subscriptions: DataFrame,
+    usage_events: DataFrame,
+    as_of: str,
+    window_days: int = 30,
+    months: Sequence[int] = (1, 2),
 ) -> DataFrame:
-    """Curated outcomes plus tenure, cohort, retention, promo type and usage.
-
-    One row per curated row: every addition is keyed on (experiment, person)
-    and joined on the left.
+    """Curated outcomes plus tenure, cohort, retention, promo type and usage; one row per visitor.
+
+    The same values as :func:`tenure_cohorts`, :func:`retention_flags` and
+    :func:`usage_metrics` joined to the curated rows, computed in one pass:
+    the visitor columns are projected once, then every visitor meets its
+    person's usage days and subscription months in a single left join keyed
+    on the person, and one aggregation per visitor folds them back. Visitor
+    rows arrive partitioned by person, so neither the join nor the
+    aggregation moves them again, and the funnel behind ``stages`` runs
+    once.
     """
     keys = list(VISITOR_KEYS)
-    curated = curated_from_stages(stages).join(stages.select(*keys, "promo_type"), keys)
+    booking_month = month_start("booking_date")
+    targets = {k: F.add_months(booking_month, k) for k in months}
+    visitors = stages.select(
+        *curated_columns(),
+        "promo_type",
+        *tenure_columns(),
+        "exposure_date",
+        *[targets[k].alias(f"_target_{k}") for k in months],
+        *[(F.last_day(targets[k]) <= F.lit(as_of).cast("date")).alias(f"_observable_{k}") for k in months],
+    )
+    usage = usage_daily(usage_events).select(
+        "person_id", F.col("event_date").alias("_fact_date"), F.lit(False).alias("_is_month"),
+        "emails", "logins", "feature_key",
+    )
+    paid = subscription_months(subscriptions).select(
+        "person_id", F.col("month").alias("_fact_date"), F.lit(True).alias("_is_month"),
+        F.lit(None).cast("bigint").alias("emails"), F.lit(None).cast("bigint").alias("logins"),
+        F.lit(None).cast("string").alias("feature_key"),
+    )
+    facts = usage.unionByName(paid)
+    fact_date = facts["_fact_date"]
+    in_usage_window = (~facts["_is_month"]) & (fact_date >= visitors["exposure_date"]) & (
+        fact_date < F.date_add(visitors["exposure_date"], window_days)
+    )
+    retention_month = facts["_is_month"] & fact_date.isin(*[visitors[f"_target_{k}"] for k in months])
+    joined = visitors.join(
+        facts, (visitors["person_id"] == facts["person_id"]) & (in_usage_window | retention_month), "left"
+    ).drop(facts["person_id"])
+    carried = [c for c in (*CURATED_COLUMNS, *DETAIL_EXTRA_COLUMNS) if c in visitors.columns and c not in keys]
+    retained = [
+        F.when(
+            F.first(f"_observable_{k}"),
+            F.coalesce(F.max(F.col("_is_month") & (F.col("_fact_date") == F.col(f"_target_{k}"))), F.lit(False)),
+        ).alias(f"m{k}_retained")
+        for k in months
+    ]
     return (
-        curated.join(tenure_cohorts(stages), keys, "left")
-        .join(retention_flags(stages, subscriptions, as_of), keys, "left")
-        .join(usage_metrics(stages, usage_events, window_days), keys, "left")
-        .select(*CURATED_COLUMNS, *DETAIL_EXTRA_COLUMNS)
+        joined.groupBy(*keys)
+        .agg(
+            *[F.first(c).alias(c) for c in carried],
+            *retained,
+            F.coalesce(F.sum("emails"), F.lit(0)).cast("bigint").alias("emails_sent"),
+            F.coalesce(F.sum("logins"), F.lit(0)).cast("bigint").alias("logins"),
+            F.countDistinct("feature_key").alias("features_adopted"),
+        )
+        .select(
+            *CURATED_COLUMNS,
+            *TENURE_COLUMNS,
+            *[f"m{k}_retained" for k in months],
+            "promo_type",
+            *USAGE_COLUMNS,
+        )
     )
 
 

@@ -236,28 +236,33 @@ def funnel_stages(
     )
 
 
-def curated_from_stages(stages: DataFrame) -> DataFrame:
-    """Project funnel stages to the curated outcomes schema."""
-    return stages.select(
-        "experiment_name",
-        "person_id",
-        "user_id",
-        "variant",
+def curated_columns() -> list[Column]:
+    """The curated outcomes columns, as expressions over a funnel-stage row."""
+    return [
+        F.col("experiment_name"),
+        F.col("person_id"),
+        F.col("user_id"),
+        F.col("variant"),
         F.col("exposure_date").alias("first_exposure_date"),
-        "region",
-        "device_type",
-        "traffic_source",
-        "package_group",
-        "list_size_group",
+        F.col("region"),
+        F.col("device_type"),
+        F.col("traffic_source"),
+        F.col("package_group"),
+        F.col("list_size_group"),
         F.col("activation_date").isNotNull().alias("is_activated"),
         F.col("conversion_date").isNotNull().alias("is_converted"),
         F.col("booking_date").isNotNull().alias("new_booking_flag"),
-        "nb_mrr",
-        "total_revenue",
-        "contamination_flag",
-        "is_fraud",
-        "is_closed",
-    )
+        F.col("nb_mrr"),
+        F.col("total_revenue"),
+        F.col("contamination_flag"),
+        F.col("is_fraud"),
+        F.col("is_closed"),
+    ]
+
+
+def curated_from_stages(stages: DataFrame) -> DataFrame:
+    """Project funnel stages to the curated outcomes schema."""
+    return stages.select(*curated_columns())
 
 
 def outcome_stages(sources: RawSources, lookback_days: int = DEFAULT_LOOKBACK_DAYS) -> DataFrame:
