@@ -97,6 +97,10 @@ class PublishedFolders:
 
     root: str
 
+    @property
+    def stages(self) -> str:
+        return f"{self.root.rstrip('/')}/stages"
+
     @property
     def outcomes(self) -> str:
         return f"{self.root.rstrip('/')}/outcomes"
@@ -111,17 +115,23 @@ class PublishedFolders:
 
 
 def raw_outcomes_build(sources: RawSources, root: str, as_of: str) -> DataFrame:
-    """From raw sources to published outcomes, aggregated and details folders.
-
-    All three are partitioned by experiment and fully replaced, so a rerun
-    never appends. The aggregated folder rolls up uncontaminated outcomes by
-    variant and segment. Returns the outcomes folder read back.
+    """From raw sources to published stages, outcomes, aggregated and details folders.
+
+    All four are partitioned by experiment and fully replaced, so a rerun
+    never appends. The funnel runs once: its per-visitor stages are
+    published first and read back, which cuts the lineage to the raw
+    sources, and both the outcomes and the details table are derived from
+    that written table. The aggregated folder rolls up uncontaminated
+    outcomes by variant and segment. Returns the outcomes folder read back.
     """
     folders = PublishedFolders(root)
-    stages = funnel.outcome_stages(sources)
+    spark = sources.web_hits.sparkSession
+    computed = funnel.outcome_stages(sources)
+    sinks.publish_by_experiment(computed, folders.stages, replace_all=True)
+    stages = sinks.read_published(spark, folders.stages, _schema_of(computed))
     curated = funnel.curated_from_stages(stages)
     sinks.publish_by_experiment(curated, folders.outcomes, replace_all=True)
-    outcomes = sinks.read_published(curated.sparkSession, folders.outcomes, _schema_of(curated))
+    outcomes = sinks.read_published(spark, folders.outcomes, _schema_of(curated))
     clean = outcomes.filter(F.col("contamination_flag") == F.lit(CLEAN_CONTAMINATION))
     sinks.publish_by_experiment(aggregate.segment_aggregate(clean), folders.aggregated, replace_all=True)
     details = deepdive.experiment_details(stages, sources.subscriptions, sources.usage_events, as_of)
