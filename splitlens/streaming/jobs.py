@@ -28,6 +28,10 @@ from splitlens.streaming import keyed_table
 # Exposures may arrive this long after they happened and still count.
 DEFAULT_LATENESS = "11 days"
 
+# A finance row, and any re-sent copy of it (copies keep the original load
+# stamp), reaches the stream within this long of its ``loaded_ts``.
+DEFAULT_REDELIVERY = "2 days"
+
 FIRST_EXPOSURE_SCHEMA = StructType(
     [
         StructField("experiment_name", StringType(), True),
@@ -128,13 +132,17 @@ def read_first_exposures(spark: SparkSession, table_path: str) -> DataFrame:
     return keyed_table.read_keyed(spark, table_path, FIRST_EXPOSURE_SCHEMA, assign.ASSIGNMENT_KEYS)
 
 
-def person_date_updates(finance: DataFrame) -> DataFrame:
+def person_date_updates(finance: DataFrame, redelivery: str = DEFAULT_REDELIVERY) -> DataFrame:
     """Streaming per-person first funnel timestamps and booking totals, in update mode.
 
-    Re-sent rows are dropped in state keyed by ``finance_id``. There is no
-    watermark: a row loaded arbitrarily late still revises its person.
+    Re-sent rows are dropped in state keyed by ``finance_id`` that expires
+    ``redelivery`` after the row's load stamp, so the deduplication state
+    holds only recent ids rather than every id ever seen. The watermark is
+    on the load stamp, not the event time: a row whose event happened long
+    ago still revises its person, as long as it is delivered on time. The
+    per-person aggregate is kept for as long as the job runs.
     """
-    deduped = finance.dropDuplicates(["finance_id"])
+    deduped = finance.withWatermark("loaded_ts", redelivery).dropDuplicatesWithinWatermark(["finance_id"])
     kind = F.col("kind")
     booking = kind == F.lit("booking")
     return deduped.groupBy("person_id").agg(
@@ -147,7 +155,11 @@ def person_date_updates(finance: DataFrame) -> DataFrame:
 
 
 def start_person_dates_stream(
-    finance: DataFrame, table_path: str, checkpoint_location: str, available_now: bool = True
+    finance: DataFrame,
+    table_path: str,
+    checkpoint_location: str,
+    available_now: bool = True,
+    redelivery: str = DEFAULT_REDELIVERY,
 ) -> StreamingQuery:
     """Start the finance job; every batch of changed persons is upserted."""
 
@@ -164,7 +176,7 @@ def start_person_dates_stream(
         keyed_table.upsert_batch(rows, batch_id, table_path)
 
     writer = (
-        person_date_updates(finance)
+        person_date_updates(finance, redelivery)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_location)
         .foreachBatch(upsert)
