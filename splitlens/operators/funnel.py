@@ -222,15 +222,21 @@ def funnel_stages(
         "_revenue",
         F.sum(F.when(F.col("booking_date").isNotNull() & (date >= F.col("booking_date")), F.col("booked_mrr"))).over(w),
     )
+    # Every row of a visitor now carries the same window values, and the
+    # daily rollup holds one row per person and day, so the row at the
+    # visitor's earliest day (the only row when there are no finance days)
+    # stands for the visitor: a filter, not a regrouping of every column.
+    staged = staged.withColumn("_first_day", F.min(date).over(w))
     carried = [c for c in eligible.columns if c not in VISITOR_KEYS and c not in daily.columns]
-    return staged.groupBy(*VISITOR_KEYS).agg(
-        *[F.first(c).alias(c) for c in carried],
-        F.first("activation_date").alias("activation_date"),
-        F.first("conversion_date").alias("conversion_date"),
-        F.first("booking_date").alias("booking_date"),
-        F.first(F.col("new_booking.finance_id")).alias("booking_finance_id"),
-        F.coalesce(F.first(F.col("new_booking.mrr")), F.lit(0.0)).alias("nb_mrr"),
-        F.when(F.first("booking_date").isNotNull(), F.coalesce(F.first("_revenue"), F.lit(0.0)))
+    return staged.filter(F.col("event_date").eqNullSafe(F.col("_first_day"))).select(
+        *VISITOR_KEYS,
+        *carried,
+        "activation_date",
+        "conversion_date",
+        "booking_date",
+        F.col("new_booking.finance_id").alias("booking_finance_id"),
+        F.coalesce(F.col("new_booking.mrr"), F.lit(0.0)).alias("nb_mrr"),
+        F.when(F.col("booking_date").isNotNull(), F.coalesce(F.col("_revenue"), F.lit(0.0)))
         .otherwise(F.lit(0.0))
         .alias("total_revenue"),
     )
