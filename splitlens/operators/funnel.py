@@ -164,6 +164,7 @@ def funnel_stages(
     daily: DataFrame,
     lookback_days: int = DEFAULT_LOOKBACK_DAYS,
     veto_pre_exposure_conversion: bool = True,
+    keep_all_rows: bool = False,
 ) -> DataFrame:
     """Eligible visitors with funnel dates and money; one row per visitor.
 
@@ -180,30 +181,45 @@ def funnel_stages(
     ``lookback_days = 0`` every visitor follows the web rule; with
     ``veto_pre_exposure_conversion`` off, a conversion before exposure does
     not cancel the activation.
+
+    ``keep_all_rows`` keeps every row of ``visitor_rows``, which may then
+    hold every assignment (duplicates and unconfigured experiments too):
+    only a primary, eligible row takes part in the stages, and the others
+    keep null dates and zero money.
     """
     w = Window.partitionBy(*VISITOR_KEYS)
     date = F.col("event_date")
     first_conversion = F.col("first_conversion_date")
-    eligible = (
+    flagged = (
         visitor_rows.join(daily, "person_id", "left")
         .withColumn("first_conversion_date", F.min(F.when(F.col("has_conversion"), date)).over(w))
         .withColumn("prior_conversion_date", F.when(first_conversion < F.col("start_date"), first_conversion))
-        .withColumn("is_eligible_visitor", F.col("in_window") & F.col("prior_conversion_date").isNull())
-        .filter(F.col("is_eligible_visitor"))
+        .withColumn(
+            "is_eligible_visitor",
+            F.coalesce(
+                (F.col("duplication_rank") == 1) & F.col("in_window") & F.col("prior_conversion_date").isNull(),
+                F.lit(False),
+            ),
+        )
     )
-    joined = eligible
+    joined = flagged if keep_all_rows else flagged.filter(F.col("is_eligible_visitor"))
+    # Within an (experiment, person) group only the primary row can be
+    # eligible, so gating every stage on it keeps other rows out of the
+    # window values.
+    ok = F.col("is_eligible_visitor")
     activation_floor = F.date_sub(F.col("exposure_date"), _lookback(lookback_days))
-    raw_activation = F.min(F.when(F.col("has_activation") & (date >= activation_floor), date)).over(w)
+    raw_activation = F.min(F.when(ok & F.col("has_activation") & (date >= activation_floor), date)).over(w)
     vetoed = F.coalesce(F.col("first_conversion_date") < F.col("exposure_date"), F.lit(False))
     if not veto_pre_exposure_conversion:
         vetoed = F.lit(False)
-    staged = joined.withColumn("activation_date", F.when(~vetoed, raw_activation))
+    staged = joined.withColumn("activation_date", F.when(ok & ~vetoed, raw_activation))
     act = F.col("activation_date")
     staged = staged.withColumn(
         "conversion_date",
         F.min(
             F.when(
-                F.col("has_conversion")
+                ok
+                & F.col("has_conversion")
                 & act.isNotNull()
                 & (date >= act)
                 & (date >= F.col("exposure_date"))
@@ -215,27 +231,29 @@ def funnel_stages(
     conv = F.col("conversion_date")
     staged = staged.withColumn(
         "new_booking",
-        F.min(F.when(conv.isNotNull() & (date >= conv), F.col("first_booking"))).over(w),
+        F.min(F.when(ok & conv.isNotNull() & (date >= conv), F.col("first_booking"))).over(w),
     )
-    booking_date = utc_date(F.col("new_booking.event_ts"))
+    booking_date = F.when(ok, utc_date(F.col("new_booking.event_ts")))
     staged = staged.withColumn("booking_date", booking_date).withColumn(
         "_revenue",
-        F.sum(F.when(F.col("booking_date").isNotNull() & (date >= F.col("booking_date")), F.col("booked_mrr"))).over(w),
+        F.sum(
+            F.when(ok & F.col("booking_date").isNotNull() & (date >= F.col("booking_date")), F.col("booked_mrr"))
+        ).over(w),
     )
     # Every row of a visitor now carries the same window values, and the
     # daily rollup holds one row per person and day, so the row at the
-    # visitor's earliest day (the only row when there are no finance days)
+    # person's earliest day (the only row when there are no finance days)
     # stands for the visitor: a filter, not a regrouping of every column.
     staged = staged.withColumn("_first_day", F.min(date).over(w))
-    carried = [c for c in eligible.columns if c not in VISITOR_KEYS and c not in daily.columns]
+    carried = [c for c in flagged.columns if c not in VISITOR_KEYS and c not in daily.columns]
     return staged.filter(F.col("event_date").eqNullSafe(F.col("_first_day"))).select(
         *VISITOR_KEYS,
         *carried,
-        "activation_date",
-        "conversion_date",
+        F.when(ok, F.col("activation_date")).alias("activation_date"),
+        F.when(ok, F.col("conversion_date")).alias("conversion_date"),
         "booking_date",
-        F.col("new_booking.finance_id").alias("booking_finance_id"),
-        F.coalesce(F.col("new_booking.mrr"), F.lit(0.0)).alias("nb_mrr"),
+        F.when(ok, F.col("new_booking.finance_id")).alias("booking_finance_id"),
+        F.when(ok, F.coalesce(F.col("new_booking.mrr"), F.lit(0.0))).otherwise(F.lit(0.0)).alias("nb_mrr"),
         F.when(F.col("booking_date").isNotNull(), F.coalesce(F.col("_revenue"), F.lit(0.0)))
         .otherwise(F.lit(0.0))
         .alias("total_revenue"),
@@ -340,9 +358,12 @@ def base_experiment_table(sources: RawSources, lookback_days: int = DEFAULT_LOOK
     assignments only; funnel dates and revenue are filled for eligible
     visitors and stay null (money 0) elsewhere. Persons without finance
     records stay.
+
+    One pass: every assignment meets its person's finance days once, and
+    only the primary, eligible rows take part in the funnel windows, so the
+    assignments are built from the web hits a single time.
     """
     rows = assign.assignments(sources.web_hits, sources.id_links)
-    daily = finance_daily(sources.finance_events)
     config = sources.experiments.select("experiment_name", "start_date", "end_date")
     dated = (
         rows.join(config, "experiment_name", "left")
@@ -352,24 +373,14 @@ def base_experiment_table(sources: RawSources, lookback_days: int = DEFAULT_LOOK
             (F.col("exposure_date") >= F.col("start_date")) & (F.col("exposure_date") <= F.col("end_date")),
         )
     )
-    flagged = eligibility(dated, first_conversions(daily)).withColumn(
-        "is_eligible_visitor",
-        F.coalesce((F.col("duplication_rank") == 1) & F.col("is_eligible_visitor"), F.lit(False)),
-    )
-    stages = funnel_stages(primary_visitors(sources), daily, lookback_days).select(
-        *assign.ASSIGNMENT_KEYS,
-        "activation_date",
-        "conversion_date",
-        "booking_date",
-        "booking_finance_id",
-        "nb_mrr",
-        "total_revenue",
+    staged = funnel_stages(
+        with_accounts(dated, sources.accounts),
+        finance_daily(sources.finance_events),
+        lookback_days,
+        keep_all_rows=True,
     )
-    accounts = sources.accounts.select("person_id", "user_type", "is_fraud", "is_closed")
     return (
-        flagged.join(accounts, "person_id", "left")
-        .join(stages, list(assign.ASSIGNMENT_KEYS), "left")
-        .select(
+        staged.select(
             *assign.ASSIGNMENT_KEYS,
             "person_id",
             "first_exposure_ts",
@@ -390,8 +401,8 @@ def base_experiment_table(sources: RawSources, lookback_days: int = DEFAULT_LOOK
             "conversion_date",
             "booking_date",
             "booking_finance_id",
-            F.coalesce(F.col("nb_mrr"), F.lit(0.0)).alias("nb_mrr"),
-            F.coalesce(F.col("total_revenue"), F.lit(0.0)).alias("total_revenue"),
+            "nb_mrr",
+            "total_revenue",
             "is_fraud",
             "is_closed",
         )
