@@ -3,11 +3,15 @@
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 aggregation buffer, which does not scale when one group holds a large share
 of the rows. Here a ``percentile_approx`` sketch (rank error at most
-``n / accuracy``) first brackets the target ranks; only the values inside
-the bracket are counted per distinct value, and a running sum over that
-small histogram finds the exact order statistics. Groups under
-``10 * accuracy`` rows skip the bracket and use their whole histogram, which
-is small by definition.
+``n / accuracy``) first brackets the target ranks. Groups under
+``10 * accuracy`` rows skip the bracket, which then holds the whole group.
+A second sketch cuts the bracket into ``REFINE_CUTS`` intervals at its own
+quantiles; every interval is counted exactly (equal values always share an
+interval), a running sum over those few counts finds the interval or two
+that hold the target ranks, and only their values are counted per distinct
+value and ranked. The only per-group sequential step is therefore a running
+sum over about ``n * 10 / (accuracy * REFINE_CUTS)`` distinct values, not
+over the whole group.
 
 The result interpolates linearly between the order statistics at
 ``q * (n - 1)``, as ``numpy.percentile`` does by default.
@@ -21,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
+REFINE_CUTS = 100
 
 
 def exact_quantile(
@@ -55,25 +60,41 @@ def exact_quantile(
     )
     joined = values.join(stats.select(*keys, "_lo", "_hi"), keys)
     below = joined.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
+    inside = joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select(*keys, "_v")
+
+    cut_points = F.array(*[F.lit(i / REFINE_CUTS) for i in range(1, REFINE_CUTS)])
+    cuts = inside.groupBy(*keys).agg(F.percentile_approx("_v", cut_points, accuracy).alias("_cuts"))
+    interval = F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_v")))
     hist = (
-        joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
-        .groupBy(*keys, "_v")
+        inside.join(cuts, keys)
+        .withColumn("_k", interval)
+        .groupBy(*keys, "_k", "_v")
         .agg(F.count(F.lit(1)).alias("_c"))
     )
-    running = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        hist.join(below, keys)
+
+    def holds(rank: str, first: str, last: str) -> F.Column:
+        return (F.col(first) <= F.col(rank)) & (F.col(rank) <= F.col(last))
+
+    by_interval = Window.partitionBy(*keys).orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = (
+        hist.groupBy(*keys, "_k")
+        .agg(F.sum("_c").alias("_kc"))
+        .join(below, keys)
         .join(stats.select(*keys, "_h", "_r_lo", "_r_hi"), keys)
-        .withColumn("_last", F.col("_below") + F.sum("_c").over(running) - F.lit(1))
+        .withColumn("_k_last", F.col("_below") + F.sum("_kc").over(by_interval) - F.lit(1))
+        .withColumn("_k_first", F.col("_k_last") - F.col("_kc") + F.lit(1))
+        .filter(holds("_r_lo", "_k_first", "_k_last") | holds("_r_hi", "_k_first", "_k_last"))
+        .select(*keys, "_k", "_k_first", "_h", "_r_lo", "_r_hi")
+    )
+    within = Window.partitionBy(*keys, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (
+        hist.join(spans, [*keys, "_k"])
+        .withColumn("_last", F.col("_k_first") + F.sum("_c").over(within) - F.lit(1))
         .withColumn("_first", F.col("_last") - F.col("_c") + F.lit(1))
     )
-
-    def holds(rank: str) -> F.Column:
-        return (F.col("_first") <= F.col(rank)) & (F.col(rank) <= F.col("_last"))
-
     picked = ranked.groupBy(*keys).agg(
-        F.max(F.when(holds("_r_lo"), F.col("_v"))).alias("_v_lo"),
-        F.max(F.when(holds("_r_hi"), F.col("_v"))).alias("_v_hi"),
+        F.max(F.when(holds("_r_lo", "_first", "_last"), F.col("_v"))).alias("_v_lo"),
+        F.max(F.when(holds("_r_hi", "_first", "_last"), F.col("_v"))).alias("_v_hi"),
         F.first("_h").alias("_h"),
         F.first("_r_lo").alias("_r_lo"),
     )

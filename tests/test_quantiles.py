@@ -46,3 +46,16 @@ def test_default_accuracy_takes_the_whole_histogram(spark):
     df = spark.createDataFrame([("a", v) for v in values], "g string, v double")
     (r,) = exact_quantile(df, ["g"], "v", 0.99).collect()
     assert r.quantile == pytest.approx(float(np.percentile(values, 99)))
+
+
+@pytest.mark.parametrize("q", [0.01, 0.37, 0.5, 0.99])
+def test_target_ranks_split_across_intervals(spark, q):
+    """Tiny sketches make every interval hold a couple of values, so the two
+    order statistics around the target often sit in different intervals."""
+    rng = np.random.default_rng(11)
+    groups = {f"g{i}": list(rng.integers(0, 60, int(rng.integers(21, 300))).astype(float)) for i in range(12)}
+    rows = [(g, float(v)) for g, values in groups.items() for v in values]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    got = {r.g: r.quantile for r in exact_quantile(df, ["g"], "v", q, accuracy=2).collect()}
+    for g, values in groups.items():
+        assert got[g] == pytest.approx(float(np.percentile(values, q * 100)), rel=1e-12, abs=1e-12), g
