@@ -55,3 +55,11 @@ def test_staging_readout_prunes_unused_columns(spark, folder):
     read_schema = next(line for line in plan.splitlines() if "ReadSchema" in line)
     for unused in ("nb_mrr", "total_revenue", "device_type", "first_exposure_date"):
         assert unused not in read_schema
+
+
+def test_hot_keys_collapse_before_the_shuffle(spark, folder):
+    """A logged id or person holding a large share of the rows is reduced by
+    map-side partial aggregation before any exchange moves its rows."""
+    plan = plan_of(raw_queries.curated_outcomes(spark, folder))
+    for partial in ("partial_min(ts", "partial_min_by(", "partial_max((kind", "partial_sum("):
+        assert partial in plan, partial
