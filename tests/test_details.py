@@ -28,3 +28,22 @@ def test_details_equal_joined_parts(spark, data_root, folder):
     details = deepdive.experiment_details(stages, src.subscriptions, src.usage_events, DEFAULT_AS_OF)
     assert details.columns == joined.columns
     assert_rows_match(details, joined.collect())
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_base_table_agrees_with_the_funnel(spark, data_root, folder):
+    """One row per assignment; the eligible rows carry exactly the funnel
+    stages, every other row null dates and zero money."""
+    from pyspark.sql import functions as F
+
+    from splitlens.operators import assignments
+
+    src = RawSources.load(spark, os.path.join(data_root, folder))
+    base = funnel.base_experiment_table(src)
+    assert base.count() == assignments.assignments(src.web_hits, src.id_links).count()
+    staged = ["activation_date", "conversion_date", "booking_date", "booking_finance_id", "nb_mrr", "total_revenue"]
+    eligible = base.filter(F.col("is_eligible_visitor")).select(*assignments.ASSIGNMENT_KEYS, *staged)
+    stages = funnel.outcome_stages(src).select(*assignments.ASSIGNMENT_KEYS, *staged)
+    assert_rows_match(eligible, stages.collect())
+    others = base.filter(~F.col("is_eligible_visitor")).select(*staged).distinct().collect()
+    assert [tuple(r) for r in others] in ([], [(None, None, None, None, 0.0, 0.0)])
