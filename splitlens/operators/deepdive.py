@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitlens.functions.dates import month_start, utc_date, week_monday
@@ -159,10 +159,12 @@ def experiment_details(
     :func:`usage_metrics` joined to the curated rows, computed in one pass:
     the visitor columns are projected once, then every visitor meets its
     person's usage days and subscription months in a single left join keyed
-    on the person, and one aggregation per visitor folds them back. Visitor
-    rows arrive partitioned by person, so neither the join nor the
-    aggregation moves them again, and the funnel behind ``stages`` runs
-    once.
+    on the person, and window aggregates over the visitor fold them back,
+    keeping one row per visitor. Visitor rows arrive partitioned by person
+    and sorted by visitor, so when the facts side is broadcast neither the
+    join nor the windows move or re-sort them, and the funnel behind
+    ``stages`` runs once. A visitor's distinct features are a set bounded
+    by the feature catalogue.
     """
     keys = list(VISITOR_KEYS)
     booking_month = month_start("booking_date")
@@ -193,30 +195,37 @@ def experiment_details(
     joined = visitors.join(
         facts, (visitors["person_id"] == facts["person_id"]) & (in_usage_window | retention_month), "left"
     ).drop(facts["person_id"])
-    carried = [c for c in (*CURATED_COLUMNS, *DETAIL_EXTRA_COLUMNS) if c in visitors.columns and c not in keys]
-    retained = [
-        F.when(
-            F.first(f"_observable_{k}"),
-            F.coalesce(F.max(F.col("_is_month") & (F.col("_fact_date") == F.col(f"_target_{k}"))), F.lit(False)),
-        ).alias(f"m{k}_retained")
-        for k in months
-    ]
-    return (
-        joined.groupBy(*keys)
-        .agg(
-            *[F.first(c).alias(c) for c in carried],
-            *retained,
-            F.coalesce(F.sum("emails"), F.lit(0)).cast("bigint").alias("emails_sent"),
-            F.coalesce(F.sum("logins"), F.lit(0)).cast("bigint").alias("logins"),
-            F.countDistinct("feature_key").alias("features_adopted"),
-        )
-        .select(
-            *CURATED_COLUMNS,
-            *TENURE_COLUMNS,
-            *[f"m{k}_retained" for k in months],
-            "promo_type",
-            *USAGE_COLUMNS,
-        )
+    # A visitor's matched facts are unique on this key, so the row holding
+    # the smallest one stands for the visitor (the only row without facts).
+    fact_key = F.struct(
+        F.coalesce(F.col("_is_month"), F.lit(False)),
+        F.coalesce(F.col("_fact_date"), F.to_date(F.lit("1970-01-01"))),
+        F.col("feature_key").isNull(),
+        F.coalesce(F.col("feature_key"), F.lit("")),
+    )
+    w = Window.partitionBy(*keys)
+    folded = joined.withColumn("_key", fact_key).select(
+        *[c for c in visitors.columns if not c.startswith("_")],
+        *[
+            F.when(
+                F.col(f"_observable_{k}"),
+                F.coalesce(
+                    F.max(F.col("_is_month") & (F.col("_fact_date") == F.col(f"_target_{k}"))).over(w), F.lit(False)
+                ),
+            ).alias(f"m{k}_retained")
+            for k in months
+        ],
+        F.coalesce(F.sum("emails").over(w), F.lit(0)).cast("bigint").alias("emails_sent"),
+        F.coalesce(F.sum("logins").over(w), F.lit(0)).cast("bigint").alias("logins"),
+        F.size(F.collect_set("feature_key").over(w)).cast("bigint").alias("features_adopted"),
+        (F.col("_key") == F.min("_key").over(w)).alias("_representative"),
+    )
+    return folded.filter(F.col("_representative")).select(
+        *CURATED_COLUMNS,
+        *TENURE_COLUMNS,
+        *[f"m{k}_retained" for k in months],
+        "promo_type",
+        *USAGE_COLUMNS,
     )
 
 
