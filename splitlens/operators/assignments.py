@@ -55,24 +55,19 @@ def with_person(rows: DataFrame, id_links: DataFrame) -> DataFrame:
     ).drop("_linked_person")
 
 
-def resolve_identity(web_hits: DataFrame, id_links: DataFrame, salt_buckets: int = 16) -> DataFrame:
+def resolve_identity(web_hits: DataFrame, id_links: DataFrame) -> DataFrame:
     """Person of every logged hit: one row per distinct ``hit_id`` with a ``user_id``.
 
-    This lookup must keep every hit, so it cannot reduce first. The hit side
-    is salted by ``hit_id`` and the (much smaller) link side replicated over
-    the salt values, so one hot logged id is spread over ``salt_buckets``
-    tasks instead of landing in one.
+    This lookup must keep every hit, so it cannot reduce first, and a hot
+    logged id sends all its hits to one join partition. That partition is
+    left to adaptive execution's skew join, which measures the shuffled hit
+    side, splits an oversized partition into tasks of the advisory size and
+    copies only the matching partition of the identity map to each. A fixed
+    salt would instead copy the whole map once per salt value and still
+    leave each salted slice of a hot id growing with the data.
     """
-    hits = (
-        web_hits.filter(F.col("user_id").isNotNull())
-        .select("hit_id", "user_id")
-        .dropDuplicates(["hit_id"])
-        .withColumn("_salt", F.pmod(F.xxhash64("hit_id"), F.lit(salt_buckets)).cast("int"))
-    )
-    links = identity_map(id_links).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1)))
-    )
-    return hits.join(links, ["user_id", "_salt"], "left").select(
+    hits = web_hits.filter(F.col("user_id").isNotNull()).select("hit_id", "user_id").dropDuplicates(["hit_id"])
+    return hits.join(identity_map(id_links), "user_id", "left").select(
         "hit_id", "user_id", F.coalesce(F.col("person_id"), F.col("user_id")).alias("person_id")
     )
 

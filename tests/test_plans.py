@@ -63,3 +63,52 @@ def test_hot_keys_collapse_before_the_shuffle(spark, folder):
     plan = plan_of(raw_queries.curated_outcomes(spark, folder))
     for partial in ("partial_min(ts", "partial_min_by(", "partial_max((kind", "partial_sum("):
         assert partial in plan, partial
+
+
+def test_hot_logged_id_is_split_by_the_skew_join(spark):
+    """One logged id holds most hits; the identity lookup splits its partition
+    instead of joining it in one task, and keeps every hit."""
+    from pyspark.sql import functions as F
+
+    from splitlens.operators import assignments
+    from splitlens.sources import schemas
+
+    # Made-up hits: id 7 holds 90% of them.
+    hits = spark.range(400_000).select(
+        F.col("id").alias("hit_id"),
+        F.current_timestamp().alias("ts"),
+        F.current_timestamp().alias("ingest_ts"),
+        F.when(F.col("id") % 10 != 0, F.lit(7)).otherwise(F.col("id")).cast("bigint").alias("user_id"),
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.WEB_HITS.fields[4:]],
+    )
+    links = spark.range(0, 400_000, 10).select(
+        F.col("id").alias("user_id"), (F.col("id") + 1).alias("person_id"),
+        F.lit("login").alias("link_method"), F.current_timestamp().alias("linked_ts"),
+    )
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32k",
+        # A repeated id compresses well, so at this size the hot partition is
+        # only a few times the median; on real volumes it is far beyond.
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.shuffle.partitions": "8",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        per_person = assignments.resolve_identity(hits, links).groupBy("person_id").count()
+        rows = per_person.collect()
+        final = per_person._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    counts = {r.person_id: r["count"] for r in rows}
+    assert counts[7] == 360_000 and sum(counts.values()) == 400_000
+    assert "skew=true" in final, "\n".join(l for l in final.splitlines() if "Join" in l or "AQEShuffleRead" in l)
