@@ -249,3 +249,16 @@ def test_informative_prior_with_no_successes(spark):
         assert (r.prior_a, r.prior_b) == (0.5, 0.5)
         assert r.posterior_mean_control == pytest.approx(0.5 / 201.0, abs=0.001)
         assert r.posterior_mean_treatment == pytest.approx(0.5 / 201.0, abs=0.001)
+
+
+def test_bayesian_mean_difference_known_answer(spark):
+    """Flat-prior normal posterior of the MRR difference: N(m_t - m_c, s_c^2/n_c + s_t^2/n_t)."""
+    import math
+
+    pairs = frequentist.summary_pairs(clean(spark, known_cohort()))
+    (r,) = bayesian.bayesian_mean_difference(pairs).collect()
+    sd = math.sqrt(9.486833**2 / 10 + 24.142065**2 / 8)
+    assert r.posterior_mean_diff == pytest.approx(12.625)
+    assert r.diff_ci_low == pytest.approx(12.625 - 1.959964 * sd, abs=1e-4)
+    assert r.diff_ci_high == pytest.approx(12.625 + 1.959964 * sd, abs=1e-4)
+    assert r.prob_diff_positive == pytest.approx(0.5 * (1 + math.erf(12.625 / sd / math.sqrt(2))), abs=1e-6)
