@@ -176,3 +176,16 @@ def test_funnel_counts_never_rise(stages):
         d = r.asDict()
         stages_in_order = [v for k, v in d.items() if isinstance(v, int) and not isinstance(v, bool)]
         assert stages_in_order == sorted(stages_in_order, reverse=True)
+
+
+def test_stages_do_not_depend_on_input_partitioning(sources, stages):
+    from helpers import assert_rows_match
+
+    shuffled = sources.replace(
+        web_hits=sources.web_hits.repartition(5),
+        finance_events=sources.finance_events.repartition(3, "finance_id"),
+        id_links=sources.id_links.repartition(2),
+    )
+    again = funnel.outcome_stages(shuffled)
+    assert again.columns == stages.columns
+    assert_rows_match(again, stages.collect())
