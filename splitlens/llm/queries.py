@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from splitlens.llm import packing, quality, tokens
+from splitlens.llm import licenses, packing, quality, tokens
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,3 +31,8 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are clean enough to train on, and the statistics behind each verdict."""
     return quality.quality_rules(_documents(spark, folder))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """License and copyright notices of every document, to keep texts out that may not be used."""
+    return licenses.license_scan(_documents(spark, folder))
