@@ -5,8 +5,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from splitlens.llm import licenses, packing, quality, tokens
+from splitlens.llm import licenses, packing, quality, repeats, tokens
+from splitlens.llm import near_duplicates as near_duplicates_
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +38,14 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """License and copyright notices of every document, to keep texts out that may not be used."""
     return licenses.license_scan(_documents(spark, folder))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-identical documents, and the one of each group to train on."""
+    return near_duplicates_.near_duplicates(_documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that also stand elsewhere, as counts and a digest of what is left."""
+    cut = repeats.remove_repeats(_documents(spark, folder).select("doc_id", "text"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))

@@ -122,3 +122,15 @@ def windows(hashes: np.ndarray, size: int) -> np.ndarray:
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(hashes * powers(_BASE, n), out=sums[1:])
     return mix((sums[size:] - sums[:-size]) * powers(_INVERSE, n)[: n - size + 1])
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts have about `size` bytes at most, or in one row more."""
+    for batch in batches:
+        ends = utf8(batch.column(column))[1][1:]
+        start = 0
+        while start < len(batch):
+            before = ends[start - 1] if start else 0
+            stop = max(start + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(start, stop - start)
+            start = stop
