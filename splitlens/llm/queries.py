@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitlens.llm import licenses, packing, quality, repeats, tokens
+from splitlens.llm import contamination, languages, licenses, packing, quality, repeats, tokens, toxicity
 from splitlens.llm import near_duplicates as near_duplicates_
 
 
@@ -49,3 +49,30 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that also stand elsewhere, as counts and a digest of what is left."""
     cut = repeats.remove_repeats(_documents(spark, folder).select("doc_id", "text"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that would leak benchmark items into training, and which items."""
+    return contamination.benchmark_leaks(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def _remainder(divisor: int) -> Column:
+    """A fixed division of documents into parts by the checksum of their ids."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % divisor
+
+
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the labelled ones; the rest measure accuracy."""
+    documents = _documents(spark, folder)
+    held_out = _remainder(4) == 2
+    model = languages.train_languages(documents.where(~held_out))
+    found = languages.identify_languages(documents, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learned from two thirds of the labelled ones; the rest measure accuracy."""
+    documents, labels = _documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    held_out = _remainder(3) == 1
+    model = toxicity.train_toxicity(documents, labels.where(~held_out))
+    return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

@@ -122,8 +122,8 @@ def repeated_windows(documents: DataFrame, *, id_column: str = "doc_id", size: i
 def remove_repeats(documents: DataFrame, *, id_column: str = "doc_id", size: int = WINDOW) -> DataFrame:
     """Take every word out that lies in a repeated window of `size` words; all copies go.
 
-    Adds n_words, n_removed and kept_text, the words left joined by single spaces, to the
-    documents' columns. Windows are judged on the input. A null text counts as empty. Ids must be
+    Returns the documents' columns with n_words, n_removed and kept_text, the words left joined by
+    single spaces, in place of `text`. Windows are judged on the input. A null text counts as empty. Ids must be
     unique and not null.
     """
 
@@ -143,8 +143,11 @@ def remove_repeats(documents: DataFrame, *, id_column: str = "doc_id", size: int
                 kept.append(b" ".join(words).decode())
             yield pa.record_batch([batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())], ["row", "n_words", "n_removed", "kept_text"])
 
-    others = [c for c in documents.columns if c not in ("text", "n_words", "n_removed", "kept_text")]
-    joined = documents.join(repeated_windows(documents, id_column=id_column, size=size).withColumnRenamed("starts", "_starts"), id_column, "left")
+    added = ("n_words", "n_removed", "kept_text")
+    others = [c for c in documents.columns if c != "text" and c not in added]
+    found = repeated_windows(documents, id_column=id_column, size=size).toDF("_id", "_starts")
+    joined = documents.join(found, F.col(id_column) == F.col("_id"), "left")
     rows = joined.select(F.struct(*others).alias("row"), F.col("text").cast("string").alias("text"), "_starts")
     kind = rows.schema["row"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"row {kind}, n_words long, n_removed long, kept_text string").select("row.*", "n_words", "n_removed", "kept_text")
+    cut_rows = rows.mapInArrow(cut, f"row {kind}, n_words long, n_removed long, kept_text string")
+    return cut_rows.select("row.*", *added)
