@@ -7,7 +7,7 @@ tree is never built whole. Its prefixes are lengthened step by step, and only wh
    Equal windows have equal anchors, and about one word in thirteen starts one. Only suffixes
    whose anchor stands in two places go on.
 2. Neighbouring windows with the same anchor form a run. Runs of equal text, such as those inside
-   copies, are counted together as one branch.
+   copies, are one branch, counted together.
 3. Only where an anchor has several different branches are their single windows counted.
 
 Each step groups by fingerprints and combines equal ones before the shuffle, so a passage that
@@ -48,44 +48,45 @@ def _anchors(column: pa.Array, size: int) -> tuple[np.ndarray, ...]:
     return hashes, bounds, begins, places, phrases
 
 
-def _find_anchors(size: int):
+def _find_runs(size: int):
+    """Neighbouring windows with one anchor: anchor, fingerprint of their text, first window and number."""
+
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
-            _, bounds, _, places, phrases = _anchors(batch.column(1), size)
-            places = np.unique(places)
-            rows = np.searchsorted(bounds, places, "right") - 1
+            hashes, bounds, begins, places, phrases = _anchors(batch.column(1), size)
+            if not len(begins):
+                continue
+            edges = np.r_[0, np.flatnonzero(places[1:] != places[:-1]) + 1, len(places)]
+            first, count = begins[edges[:-1]], np.diff(edges)
+            prints = windows(hashes, size)
+            # The first and last window of a run overlap, so with their distance they tell its text.
+            run = windows_pair(prints[first], prints[first + count - 1], count)
+            rows = np.searchsorted(bounds, first, "right") - 1
+            anchor = phrases[places[edges[:-1]]].view(np.int64)
             yield pa.record_batch(
-                [phrases[places].view(np.int64), batch.column(0).take(pa.array(rows)), (places - bounds[rows]).astype(np.int32)], ["anchor", "id", "place"]
+                [anchor, run.view(np.int64), batch.column(0).take(pa.array(rows)), (first - bounds[rows]).astype(np.int32), count.astype(np.int32)],
+                ["anchor", "run", "id", "start", "count"],
             )
 
     return find
 
 
-def _follow_runs(size: int):
-    """For each shared anchor, the run of windows around it: its fingerprint and those of its windows."""
+def _print_windows(size: int):
+    """Fingerprints of the single windows of chosen runs, with the run's number of copies."""
 
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches, 1):
-            hashes, bounds, begins, places, phrases = _anchors(batch.column(1), size)
-            shared = np.zeros(len(hashes) + 1, bool)
+            hashes, bounds = word_hashes(*utf8(batch.column(1)))
+            prints = windows(hashes, size)
             lists = batch.column(2)
-            counts = np.diff(np.asarray(lists.offsets, np.int64))
-            shared[np.asarray(lists.flatten(), np.int64) + np.repeat(bounds[:-1], counts)] = True
-            going = shared[places]
-            begins, places = begins[going], places[going]
-            if not len(begins):
-                continue
-            first = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
-            prints = windows(hashes, size)[begins]
-            ends = np.r_[first[1:], len(begins)]
-            # The first and last window of a run overlap or touch, so with the length they tell its text.
-            run = windows_pair(prints[first], prints[ends - 1], ends - first)
-            rows = np.searchsorted(bounds, places[first], "right") - 1
-            lists = pa.ListArray.from_arrays(pa.array(np.r_[first, len(begins)].astype(np.int32)), pa.array(prints.view(np.int64)))
-            columns = [phrases[places[first]].view(np.int64), run.view(np.int64), batch.column(0).take(pa.array(rows)), (begins[first] - bounds[rows]).astype(np.int32), lists]
-            yield pa.record_batch(columns, ["anchor", "run", "id", "start", "prints"])
+            chosen = pa.RecordBatch.from_struct_array(lists.flatten())
+            run, n, start, count = (np.asarray(chosen.column(k)) for k in ("run", "n", "start", "count"))
+            row = np.repeat(np.arange(len(batch)), np.diff(np.asarray(lists.offsets)))
+            at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            shown = prints[np.repeat(bounds[row] + start, count) + at].view(np.int64)
+            yield pa.record_batch([np.repeat(run, count), np.repeat(n, count), at.astype(np.int32), shown], ["run", "n", "at", "print"])
 
-    return follow
+    return show
 
 
 def windows_pair(first: np.ndarray, last: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -102,18 +103,18 @@ def repeated_windows(documents: DataFrame, *, id_column: str = "doc_id", size: i
     """
     texts = documents.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    anchors = checkpoint(texts.mapInArrow(_find_anchors(size), f"anchor long, id {kind}, place int"))
-    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
-    places = anchors.join(shared, "anchor").groupBy("id").agg(F.collect_list("place").alias("places"))
-    fields = f"anchor long, run long, id {kind}, start int, prints array<long>"
-    runs = checkpoint(texts.join(places, "id").mapInArrow(_follow_runs(size), fields))
-
-    branches = checkpoint(runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("anchor", "prints")).alias("b")).select("run", "n", "b.*"))
-    forked = branches.groupBy("anchor").count().where("count > 1").select("anchor")
-    single = branches.join(forked, "anchor").select("run", "n", F.posexplode("prints").alias("at", "print"))
+    runs = texts.mapInArrow(_find_runs(size), f"anchor long, run long, id {kind}, start int, count int")
+    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    runs = checkpoint(runs.join(shared, "anchor"))
+
+    branches = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("id", "start", "count", "anchor")).alias("one"))
+    branches = checkpoint(branches.select("run", "n", "one.*"))
+    forked = branches.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    chosen = branches.join(forked, "anchor").groupBy("id").agg(F.collect_list(F.struct("run", "n", "start", "count")).alias("chosen"))
+    single = checkpoint(texts.join(chosen, "id").mapInArrow(_print_windows(size), "run long, n long, at int, print long"))
     again = single.groupBy("print").agg(F.sum("n").alias("total")).where("total > 1").select("print")
     partly = single.where("n = 1").join(again, "print").groupBy("run").agg(F.collect_list("at").alias("at"))
-    whole = branches.where("n > 1").select("run", F.sequence(F.lit(0), F.size("prints") - 1).alias("at"))
+    whole = branches.where("n > 1").select("run", F.sequence(F.lit(0), F.col("count") - 1).alias("at"))
     found = runs.select("run", "id", "start").join(whole.unionByName(partly), "run")
     starts = F.flatten(F.collect_list(F.transform("at", lambda at: at + F.col("start"))))
     return found.groupBy("id").agg(starts.alias("starts")).withColumnRenamed("id", id_column)
