@@ -35,8 +35,8 @@ _ENOUGH = 200
 def codewords(n: int) -> np.ndarray:
     """n codewords of +1 and -1 that differ from each other in many places; no bit is constant."""
     if n <= EXHAUSTIVE:
-        bits = [b for b in product((1, -1), repeat=n) if b[0] == 1 and -1 in b]
-        return np.array(bits, np.int8).reshape(-1, n).T
+        bits = [b for b in product((1, -1), repeat=n) if b[:1] == (1,) and -1 in b]
+        return np.array(bits, np.int8).reshape(len(bits), n).T
     random, best, most = np.random.default_rng(n), None, -1
     for _ in range(200):
         code = random.choice(np.array([1, -1], np.int8), (n, int(10 * np.log2(n))))

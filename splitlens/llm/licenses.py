@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from splitlens.llm.words import LOWER, NOT_ALPHANUMERIC, utf8, word_hashes
+from splitlens.llm.words import LOWER, NOT_ALPHANUMERIC, small_batches, utf8, word_hashes
 
 #: Phrases that are always reported, wherever their words stand in a row, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
@@ -185,7 +185,7 @@ def license_scan(documents: DataFrame, *, id_column: str = "doc_id") -> DataFram
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keywords = _keyword_hashes()
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             data, offsets = utf8(batch.column(1))
             hashes, bounds = word_hashes(data, offsets, lower=True, separator=NOT_ALPHANUMERIC)
             at = np.minimum(np.searchsorted(keywords, hashes), len(keywords) - 1)

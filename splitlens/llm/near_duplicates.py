@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from splitlens.llm.components import connected_components
 from splitlens.llm.storage import checkpoint
-from splitlens.llm.words import mix, utf8, windows, word_hashes
+from splitlens.llm.words import mix, small_batches, utf8, windows, word_hashes
 
 SHINGLE = 5
 #: MinHash samples of a document. The first BANDS * BAND_ROWS of them form bands: a pair of
@@ -69,7 +69,7 @@ def estimate(differing: np.ndarray) -> np.ndarray:
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     band = np.arange(BANDS, dtype=np.uint64)
-    for batch in batches:
+    for batch in small_batches(batches, 1):
         rows = []
         for shingles in shingle_sets(batch.column(1)):
             if len(shingles):
@@ -115,6 +115,15 @@ def _sketches(column: pa.ChunkedArray) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
 
 
+def _join_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give what is connected to a[i] and to b[i] one label, the place of its first member."""
+    while (apart := label[a] != label[b]).any():
+        one, other = label[a[apart]], label[b[apart]]
+        np.minimum.at(label, np.maximum(one, other), np.minimum(one, other))
+        while (label[label] != label).any():
+            label[:] = label[label]
+
+
 def _connect_similar(lowest: float):
     """Connect documents of one band whose sketches are similar, each to one other at most."""
 
@@ -122,20 +131,13 @@ def _connect_similar(lowest: float):
         for table in _groups(batches):
             bucket, ids, sketches = table.column(0).to_numpy(), table.column(1).combine_chunks(), _sketches(table.column(2))
             label = np.arange(len(bucket))
-            pairs = []
             for step in range(1, len(bucket)):
                 left = np.flatnonzero(bucket[step:] == bucket[:-step])
                 if not len(left):
                     break
+                left = left[label[left] != label[left + step]]
                 alike = estimate(np.bitwise_count(sketches[left] ^ sketches[left + step]).sum(1)) >= lowest
-                pairs.append((left[alike], left[alike] + step))
-            if not pairs:
-                continue
-            a, b = (np.concatenate(x) for x in zip(*pairs, strict=True))
-            while (label[a] != label[b]).any():
-                np.minimum.at(label, a, label[b])
-                np.minimum.at(label, b, label[a])
-                label = label[label]
+                _join_labels(label, left[alike], left[alike] + step)
             moved = np.flatnonzero(label != np.arange(len(label)))
             yield pa.record_batch([ids.take(pa.array(moved)), ids.take(pa.array(label[moved]))], ["a", "b"])
 

@@ -13,8 +13,10 @@ characters beyond accented Latin letters) are encoded by the tokenizer library i
 from __future__ import annotations
 
 import json
+import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +27,7 @@ from tokenizers import Tokenizer
 
 from splitlens.llm.words import LOWER, SPACE, blocks, hash_spans, utf8
 
-_BLOCK = 1 << 22
+_BLOCK = 1 << 21
 #: Longer pre-tokens go to the library instead of the padded merge matrix.
 _WIDEST = 48
 _NONE = np.int32(2**31 - 1)
@@ -135,8 +137,10 @@ class WordTokenizer:
                 raw = bytes(byte_of[c] for c in token.removesuffix(suffix))
                 if raw.decode("utf-8", "ignore").encode() == raw:
                     words[raw] = i
-        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        proven = {w: i for (w, i), e in zip(words.items(), encoded, strict=True) if e.ids == [i]}
+        proven = {}
+        for some in batched(words.items(), 1000):
+            encoded = self.tokenizer.encode_batch_fast([w.decode() for w, _ in some], add_special_tokens=False)
+            proven |= {w: i for (w, i), e in zip(some, encoded, strict=True) if e.ids == [i]}
         ends = np.cumsum([len(w) for w in proven])
         hashes = hash_spans(np.frombuffer(b"".join(proven), np.uint8), np.r_[0, ends[:-1]], ends)
         order = np.argsort(hashes)
@@ -234,7 +238,11 @@ def _pre_tokens(data: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 @lru_cache(maxsize=2)
 def word_tokenizer(definition: str) -> WordTokenizer:
-    """One tokenizer for each Python worker, however many batches it handles."""
+    """One tokenizer for each Python worker, however many batches it handles.
+
+    It gets no threads of its own, as Spark already runs a task on every core.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return WordTokenizer(definition)
 
 
