@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 _ERF = "org.apache.commons.math3.special.Erf"
 _BETA = "org.apache.commons.math3.special.Beta"
+_GAMMA = "org.apache.commons.math3.special.Gamma"
 
-# Above this many degrees of freedom the Student tail is replaced by the
-# normal tail, which it equals to double precision there.
+# Above this many degrees of freedom the incomplete beta function loses
+# precision. The normal tail with its first-order correction in 1 / df is then
+# exact to about 1 / df squared, so the p-value does not jump there.
 STUDENT_NORMAL_SWITCH = 1e8
 
 
@@ -54,4 +56,15 @@ def student_two_sided_p(t: Column, df: Column) -> Column:
     """
     x = df / (df + t * t)
     student = _reflect_double(_BETA, "regularizedBeta", x, df / F.lit(2.0), F.lit(0.5))
-    return F.when(df > F.lit(STUDENT_NORMAL_SWITCH), normal_two_sided_p(t)).otherwise(student)
+    size = F.abs(t)
+    density = F.exp(-t * t / 2) / F.lit(math.sqrt(2 * math.pi))
+    corrected = normal_two_sided_p(t) + density * (size * size * size + size) / (2 * df)
+    return F.when(df > F.lit(STUDENT_NORMAL_SWITCH), corrected).otherwise(student)
+
+
+def chi_square_p(statistic: Column, df: Column) -> Column:
+    """Probability that a chi-square variable with ``df`` degrees of freedom exceeds ``statistic``.
+
+    The upper incomplete gamma function keeps its precision far out in the tail.
+    """
+    return _reflect_double(_GAMMA, "regularizedGammaQ", df / F.lit(2.0), statistic / F.lit(2.0))

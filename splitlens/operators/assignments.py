@@ -67,29 +67,32 @@ def resolve_identity(web_hits: DataFrame, id_links: DataFrame) -> DataFrame:
     leave each salted slice of a hot id growing with the data.
     """
     hits = web_hits.filter(F.col("user_id").isNotNull()).select("hit_id", "user_id").dropDuplicates(["hit_id"])
-    return hits.join(identity_map(id_links), "user_id", "left").select(
+    # Grouping the links by user_id would let the join reuse that shuffle, and a shared shuffle cannot be split.
+    links = id_links.filter(F.col("user_id").isNotNull()).select("user_id", "person_id").distinct()
+    return hits.join(links, "user_id", "left").select(
         "hit_id", "user_id", F.coalesce(F.col("person_id"), F.col("user_id")).alias("person_id")
     )
 
 
+def logged_exposures(web_hits: DataFrame) -> DataFrame:
+    """Exposure hits with a logged id, experiment and variant, re-sent copies included."""
+    return web_hits.filter(
+        (F.col("hit_type") == F.lit(EXPOSURE))
+        & F.col("user_id").isNotNull()
+        & F.col("experiment_name").isNotNull()
+        & F.col("variant").isNotNull()
+    ).select("hit_id", "ts", "user_id", "experiment_name", "variant", "device_type", "traffic_source", "region")
+
+
 def exposures(web_hits: DataFrame) -> DataFrame:
-    """Exposure hits with a logged id, experiment and variant; each ``hit_id`` once.
+    """:func:`logged_exposures` with each ``hit_id`` once.
 
     The filter runs before the deduplication so it reaches the Parquet scan.
     Copies of a hit are identical rows, so ``distinct`` over the projected
     columns keeps each hit once; unlike ``dropDuplicates`` on the id alone it
     runs as a code-generated hash aggregation rather than a sort.
     """
-    return (
-        web_hits.filter(
-            (F.col("hit_type") == F.lit(EXPOSURE))
-            & F.col("user_id").isNotNull()
-            & F.col("experiment_name").isNotNull()
-            & F.col("variant").isNotNull()
-        )
-        .select("hit_id", "ts", "user_id", "experiment_name", "variant", "device_type", "traffic_source", "region")
-        .distinct()
-    )
+    return logged_exposures(web_hits).distinct()
 
 
 def first_exposure(exposure_hits: DataFrame, id_links: DataFrame) -> DataFrame:
@@ -98,12 +101,12 @@ def first_exposure(exposure_hits: DataFrame, id_links: DataFrame) -> DataFrame:
     ``first_exposure_ts`` is the earliest exposure; device, traffic source
     and region come from that exposure (ties by smallest ``hit_id``);
     ``exposures`` counts distinct hits. ``exposure_hits`` must already hold
-    each ``hit_id`` once (see :func:`exposures`).
+    each ``hit_id`` once (see :func:`exposures`). Where a caller does not use
+    ``exposures``, only minima are left, and Spark drops the deduplication.
     """
-    order = F.struct("ts", "hit_id")
     reduced = exposure_hits.groupBy(*ASSIGNMENT_KEYS).agg(
         F.min("ts").alias("first_exposure_ts"),
-        F.min_by(F.struct("device_type", "traffic_source", "region"), order).alias("_attrs"),
+        F.min(F.struct("ts", "hit_id", "device_type", "traffic_source", "region")).alias("_attrs"),
         F.count(F.lit(1)).alias("exposures"),
     )
     return with_person(reduced, id_links).select(

@@ -48,7 +48,7 @@ def is_clean() -> F.Column:
 
 def clean_cohort(outcomes: DataFrame) -> DataFrame:
     """Rows of the typed outcomes that an analysis counts. Repeated rows stay repeated."""
-    return outcomes.filter(F.coalesce(is_clean(), F.lit(False)))
+    return outcomes.filter(is_clean())
 
 
 def require_experiment(outcomes: DataFrame, experiment_name: str) -> None:

@@ -1,16 +1,16 @@
 """Pairing each treatment with its experiment's control.
 
 Treatments are only ever compared with the control, never with each other.
-The control side has one row per experiment (and segment), so the join is
-small on one side; adaptive execution turns it into a broadcast join once it
-has measured that side, rather than trusting a guess.
+Arms are already rolled up to one row per variant (and segment), so a window
+over each experiment's few arms attaches the control, and the rows behind the
+rollup are read and aggregated once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CONTROL = "control"
@@ -26,7 +26,7 @@ def pair_with_control(
     by: Sequence[str] = (),
     control: str = CONTROL,
 ) -> DataFrame:
-    """Join every non-control arm with its control on ``experiment_name`` and ``by``.
+    """Put every non-control arm next to its control of the same ``experiment_name`` and ``by``.
 
     The control's ``measures`` come first, prefixed ``control_``; the
     treatment keeps the plain names. Experiments without a control give no
@@ -34,12 +34,10 @@ def pair_with_control(
     treatment arm of its own.
     """
     keys = ["experiment_name", *by]
-    controls = arms.filter(F.col("variant") == F.lit(control)).select(
-        *keys, *[F.col(m).alias(f"control_{m}") for m in measures]
-    )
-    treatments = arms.filter(F.col("variant") != F.lit(control)).select(*keys, "variant", *measures)
-    return treatments.join(controls, keys, "inner").select(
-        *keys, "variant", *[f"control_{m}" for m in measures], *measures
+    own = F.when(F.col("variant") == F.lit(control), F.struct(*measures))
+    paired = arms.withColumn("_control", F.max(own).over(Window.partitionBy(*keys)))
+    return paired.filter((F.col("variant") != F.lit(control)) & F.col("_control").isNotNull()).select(
+        *keys, "variant", *[F.col(f"_control.{m}").alias(f"control_{m}") for m in measures], *measures
     )
 
 

@@ -99,6 +99,7 @@ def exact_quantile(
         F.first("_r_lo").alias("_r_lo"),
     )
     frac = F.col("_h") - F.col("_r_lo")
-    return picked.select(
-        *keys, (F.col("_v_lo") + frac * (F.col("_v_hi") - F.col("_v_lo"))).alias(alias)
-    )
+    exact = F.col("_v_lo") + frac * (F.col("_v_hi") - F.col("_v_lo"))
+    missed = F.raise_error(F.lit("the sketch missed the target rank of a group; use a higher accuracy")).cast("double")
+    # Every group with values must come back with both order statistics.
+    return stats.select(*keys).join(picked, keys, "left").select(*keys, F.coalesce(exact, missed).alias(alias))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -165,9 +165,10 @@ def incremental_outcomes_refresh(
 
     ``sources`` holds all rows, old and new. Only affected experiments are
     recomputed (the experiment filter is pushed to the web-hit scan) and
-    their partitions replaced; other partitions keep their files. The
-    partition swap is per experiment, so a stopped run leaves every
-    experiment either old or refreshed, and a rerun gives the same table.
+    their partitions replaced; other partitions keep their files. An
+    experiment that has no eligible visitor left is emptied. A run that stops
+    while partitions are swapped can leave one missing until it is rerun,
+    which gives the full table.
     Returns the whole published folder read back.
     """
     touched = affected_experiments(sources, new_web_hits, new_finance)
@@ -175,8 +176,12 @@ def incremental_outcomes_refresh(
     schema = _schema_of(funnel.curated_outcomes(sources))
     if touched:
         scoped = sources.replace(web_hits=sources.web_hits.filter(F.col("experiment_name").isin(touched)))
-        refreshed = funnel.curated_outcomes(scoped)
-        sinks.publish_by_experiment(refreshed, outcomes_path)
+        # Counted while writing; the number of experiments is bounded by their catalogue.
+        written = Observation()
+        counts = [F.count_if(F.col("experiment_name") == F.lit(name)).alias(f"n{i}") for i, name in enumerate(touched)]
+        sinks.publish_by_experiment(funnel.curated_outcomes(scoped).observe(written, *counts), outcomes_path)
+        emptied = [name for i, name in enumerate(touched) if not written.get[f"n{i}"]]
+        sinks.empty_experiments(spark, outcomes_path, schema, emptied)
     return sinks.read_published(spark, outcomes_path, schema)
 
 

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitlens.operators import assignments as assign
-from splitlens.operators import bayesian, deepdive, frequentist, funnel
+from splitlens.operators import bayesian, deepdive, frequentist, funnel, ratio
+from splitlens.operators import quasi_experiment as quasi
 from splitlens.operators.cohort import CLEAN_CONTAMINATION
 from splitlens.plans import jobs
+from splitlens.sources import readers
 from splitlens.sources.raw import RawSources
 
 # Reporting cut-off of the retention views: months ending after it are not yet observable.
@@ -210,3 +212,16 @@ def raw_outcomes_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw exposures and finance rows the build sets aside, with the reason."""
     src = _sources(spark, data_dir)
     return jobs.raw_outcomes_validation(src.web_hits, src.finance_events, src.experiments)
+
+
+def sample_ratio_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether persons were assigned in the planned split, per experiment."""
+    src = _sources(spark, data_dir)
+    plans = readers.read_table(spark, data_dir, "experiment_plans")
+    return ratio.sample_ratio_check(assign.assignments(src.web_hits, src.id_links), plans)
+
+
+def difference_in_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of changes shipped without randomisation, against the trend of untreated persons."""
+    plans = readers.read_table(spark, data_dir, "experiment_plans")
+    return quasi.difference_in_differences(funnel.curated_outcomes(_sources(spark, data_dir)), plans)

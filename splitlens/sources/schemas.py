@@ -129,8 +129,21 @@ SUBSCRIPTIONS = _schema(
     ("mrr", DoubleType()),
 )
 
+EXPERIMENT_PLANS = StructType(
+    [
+        StructField("experiment_name", StringType(), True),
+        StructField("launch_date", DateType(), True),
+        StructField(
+            "planned_split",
+            ArrayType(StructType([StructField("variant", StringType(), True), StructField("share", DoubleType(), True)])),
+            True,
+        ),
+    ]
+)
+
 RAW_TABLES: dict[str, StructType] = {
     "experiments": EXPERIMENTS,
+    "experiment_plans": EXPERIMENT_PLANS,
     "web_hits": WEB_HITS,
     "id_links": ID_LINKS,
     "accounts": ACCOUNTS,

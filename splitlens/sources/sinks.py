@@ -29,12 +29,6 @@ def replace_table(df: DataFrame, name: str, path: str | None = None) -> DataFram
     return df.sparkSession.table(name)
 
 
-def replace_path(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing whatever the folder held."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def publish_by_experiment(
     df: DataFrame,
     path: str,
@@ -62,6 +56,19 @@ def publish_by_experiment(
     )
 
 
+def empty_experiments(spark: SparkSession, path: str, schema: StructType, experiments: Sequence[str]) -> None:
+    """Replace the published rows of these experiments by none.
+
+    A dynamic overwrite only replaces partitions that it has rows for, so each folder is overwritten
+    by name. In folder names Spark writes the characters below as % and their hexadecimal code.
+    """
+    columns = StructType([f for f in schema.fields if f.name != PARTITION_COLUMN])
+    nothing = spark.createDataFrame([], columns)
+    for name in experiments:
+        folder = "".join(f"%{ord(c):02X}" if c in "\"#%'*/:=?\\{[]^\x7f" or c < " " else c for c in name)
+        nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION_COLUMN}={folder}")
+
+
 def read_published(
     spark: SparkSession,
     path: str,

@@ -1,10 +1,10 @@
 """Streaming jobs that keep first exposures and per-person finance dates current.
 
-Both read a folder of Parquet files as a stream (files are picked up in
-arrival order), deduplicate re-sent rows in checkpointed state, maintain a
-keyed aggregation in update mode and upsert every micro-batch into a keyed
-table (see :mod:`splitlens.streaming.keyed_table`). A stopped job restarts
-from its checkpoint and resumes without losing or double counting rows.
+Both read a folder of Parquet files as a stream and store its exposures or finance rows in a keyed
+table, one row per ``hit_id`` or ``finance_id`` (see :mod:`splitlens.streaming.keyed_table`). First
+exposures and person dates are computed from the stored rows, with the same operators as a batch
+job. So a row counts however late it arrives, a re-sent copy replaces itself, and there is no
+streaming state that must expire. A stopped job resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -12,53 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import (
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import StructType
 
 from splitlens.operators import assignments as assign
 from splitlens.sources import schemas
 from splitlens.streaming import keyed_table
 
-# Exposures may arrive this long after they happened and still count.
-DEFAULT_LATENESS = "11 days"
-
-# A finance row, and any re-sent copy of it (copies keep the original load
-# stamp), reaches the stream within this long of its ``loaded_ts``.
-DEFAULT_REDELIVERY = "2 days"
-
-FIRST_EXPOSURE_SCHEMA = StructType(
-    [
-        StructField("experiment_name", StringType(), True),
-        StructField("user_id", LongType(), True),
-        StructField("variant", StringType(), True),
-        StructField("person_id", LongType(), True),
-        StructField("first_exposure_ts", TimestampType(), True),
-        StructField("device_type", StringType(), True),
-        StructField("traffic_source", StringType(), True),
-        StructField("region", StringType(), True),
-        StructField("exposures", LongType(), True),
-    ]
-)
-
-PERSON_DATES_SCHEMA = StructType(
-    [
-        StructField("person_id", LongType(), True),
-        StructField("first_activation_ts", TimestampType(), True),
-        StructField("first_conversion_ts", TimestampType(), True),
-        StructField("first_booking_ts", TimestampType(), True),
-        StructField("first_booking_mrr", DoubleType(), True),
-        StructField("total_booking_mrr", DoubleType(), True),
-        StructField("bookings", LongType(), True),
-    ]
-)
-
-PERSON_KEYS = ("person_id",)
+EXPOSURE_COLUMNS = ("hit_id", "ts", "user_id", "experiment_name", "variant", "device_type", "traffic_source", "region")
+FINANCE_COLUMNS = ("finance_id", "person_id", "event_ts", "kind", "mrr")
 
 
 def read_stream(spark: SparkSession, source_path: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -69,122 +30,54 @@ def read_stream(spark: SparkSession, source_path: str, table: str, max_files_per
     return reader.parquet(source_path)
 
 
-def first_exposure_updates(hits: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Streaming first exposures per (experiment, logged id, variant), in update mode.
+def _stored_schema(table: str, columns: tuple[str, ...]) -> StructType:
+    return StructType([schemas.RAW_TABLES[table][c] for c in columns])
 
-    Re-sent hits are dropped in state keyed by ``(hit_id, ts)``; the
-    watermark lets that state expire once hits can no longer arrive, and
-    hits later than ``lateness`` are not counted.
-    """
-    exposures = hits.filter(
-        (F.col("hit_type") == F.lit(assign.EXPOSURE))
-        & F.col("user_id").isNotNull()
-        & F.col("experiment_name").isNotNull()
-        & F.col("variant").isNotNull()
-    )
-    deduped = exposures.withWatermark("ts", lateness).dropDuplicates(["hit_id", "ts"])
-    order = F.struct("ts", "hit_id")
-    return deduped.groupBy(*assign.ASSIGNMENT_KEYS).agg(
-        F.min("ts").alias("first_exposure_ts"),
-        F.min_by(F.struct("device_type", "traffic_source", "region"), order).alias("_attrs"),
-        F.count(F.lit(1)).alias("exposures"),
-    )
 
-
-def start_first_exposure_stream(
-    hits: DataFrame,
-    id_links: DataFrame,
-    table_path: str,
-    checkpoint_location: str,
-    lateness: str = DEFAULT_LATENESS,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start the first-exposure job; every batch of changed assignments is upserted.
-
-    The identity map is a static table joined to each batch of changed
-    assignments, which is small next to the hits.
-    """
+def _store(rows: DataFrame, key: str, table_path: str, checkpoint_location: str, available_now: bool) -> StreamingQuery:
+    """Upsert every micro-batch of ``rows`` into a table with one row per ``key``."""
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        flat = batch.select(
-            *assign.ASSIGNMENT_KEYS,
-            "first_exposure_ts",
-            F.col("_attrs.device_type").alias("device_type"),
-            F.col("_attrs.traffic_source").alias("traffic_source"),
-            F.col("_attrs.region").alias("region"),
-            "exposures",
-        )
-        rows = assign.with_person(flat, id_links).select(*FIRST_EXPOSURE_SCHEMA.fieldNames())
-        keyed_table.upsert_batch(rows, batch_id, table_path)
-
-    writer = (
-        first_exposure_updates(hits, lateness)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(upsert)
-    )
+        keyed_table.upsert_batch(batch, batch_id, table_path, [key])
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def read_first_exposures(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current first exposures maintained by :func:`start_first_exposure_stream`."""
-    return keyed_table.read_keyed(spark, table_path, FIRST_EXPOSURE_SCHEMA, assign.ASSIGNMENT_KEYS)
+def start_first_exposure_stream(
+    hits: DataFrame, table_path: str, checkpoint_location: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start the exposure job. Hits without a logged id, experiment or variant are not stored."""
+    return _store(assign.logged_exposures(hits), "hit_id", table_path, checkpoint_location, available_now)
+
 
+def read_first_exposures(spark: SparkSession, table_path: str, id_links: DataFrame) -> DataFrame:
+    """First exposure per experiment, logged id and variant of all hits delivered so far."""
+    stored = keyed_table.read_keyed(spark, table_path, _stored_schema("web_hits", EXPOSURE_COLUMNS), ["hit_id"])
+    found = assign.first_exposure(stored, id_links)
+    first = ("experiment_name", "user_id", "variant", "person_id", "first_exposure_ts")
+    return found.select(*first, "device_type", "traffic_source", "region", "exposures")
+
+
+def start_person_dates_stream(
+    finance: DataFrame, table_path: str, checkpoint_location: str, available_now: bool = True
+) -> StreamingQuery:
+    """Start the finance job."""
+    return _store(finance.select(*FINANCE_COLUMNS), "finance_id", table_path, checkpoint_location, available_now)
 
-def person_date_updates(finance: DataFrame, redelivery: str = DEFAULT_REDELIVERY) -> DataFrame:
-    """Streaming per-person first funnel timestamps and booking totals, in update mode.
 
-    Re-sent rows are dropped in state keyed by ``finance_id`` that expires
-    ``redelivery`` after the row's load stamp, so the deduplication state
-    holds only recent ids rather than every id ever seen. The watermark is
-    on the load stamp, not the event time: a row whose event happened long
-    ago still revises its person, as long as it is delivered on time. The
-    per-person aggregate is kept for as long as the job runs.
-    """
-    deduped = finance.withWatermark("loaded_ts", redelivery).dropDuplicatesWithinWatermark(["finance_id"])
+def read_person_dates(spark: SparkSession, table_path: str) -> DataFrame:
+    """First funnel timestamps and booking totals per person, of all finance rows delivered so far."""
+    stored = keyed_table.read_keyed(spark, table_path, _stored_schema("finance_events", FINANCE_COLUMNS), ["finance_id"])
     kind = F.col("kind")
     booking = kind == F.lit("booking")
-    return deduped.groupBy("person_id").agg(
+    dates = stored.groupBy("person_id").agg(
         F.min(F.when(kind == F.lit("activation"), F.col("event_ts"))).alias("first_activation_ts"),
         F.min(F.when(kind == F.lit("conversion"), F.col("event_ts"))).alias("first_conversion_ts"),
-        F.min(F.when(booking & (F.col("mrr") > 0), F.struct("event_ts", "finance_id", "mrr"))).alias("_first_booking"),
+        F.min(F.when(booking & (F.col("mrr") > 0), F.struct("event_ts", "finance_id", "mrr"))).alias("_first"),
         F.sum(F.when(booking, F.col("mrr"))).alias("total_booking_mrr"),
         F.count_if(booking).alias("bookings"),
     )
-
-
-def start_person_dates_stream(
-    finance: DataFrame,
-    table_path: str,
-    checkpoint_location: str,
-    available_now: bool = True,
-    redelivery: str = DEFAULT_REDELIVERY,
-) -> StreamingQuery:
-    """Start the finance job; every batch of changed persons is upserted."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "person_id",
-            "first_activation_ts",
-            "first_conversion_ts",
-            F.col("_first_booking.event_ts").alias("first_booking_ts"),
-            F.col("_first_booking.mrr").alias("first_booking_mrr"),
-            "total_booking_mrr",
-            "bookings",
-        )
-        keyed_table.upsert_batch(rows, batch_id, table_path)
-
-    writer = (
-        person_date_updates(finance, redelivery)
-        .writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint_location)
-        .foreachBatch(upsert)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
-
-
-def read_person_dates(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current per-person finance dates maintained by :func:`start_person_dates_stream`."""
-    return keyed_table.read_keyed(spark, table_path, PERSON_DATES_SCHEMA, PERSON_KEYS)
+    first = (F.col("_first.event_ts").alias("first_booking_ts"), F.col("_first.mrr").alias("first_booking_mrr"))
+    return dates.select("person_id", "first_activation_ts", "first_conversion_ts", *first, "total_booking_mrr", "bookings")

@@ -1,14 +1,10 @@
 """A keyed table that streaming jobs upsert into, exactly once.
 
-Each micro-batch of an update-mode aggregation carries the full new value of
-every key it changed. ``upsert_batch`` writes those rows under
-``<table>/batch_id=<n>``, overwriting that folder, so a batch replayed after
-a failure replaces its own earlier attempt instead of adding to it.
-``read_keyed`` resolves the table: for every key, the row of the latest
-batch. ``compact`` folds all batches into one, which keeps reads cheap.
-
-No row passes through the driver: both the upsert and the resolution are
-distributed writes and aggregations.
+``upsert_batch`` writes a micro-batch under ``<table>/form=batch/batch_id=<n>``, overwriting that
+folder, so a batch replayed after a failure replaces its own earlier attempt. For every key,
+``read_keyed`` returns the row of the latest batch. Every ``COMPACT_EVERY`` batches all earlier ones
+are folded into one under ``form=compact``; reads then start from there and prune what it replaces,
+so their cost does not grow with the number of batches. No row passes through the driver.
 """
 
 from __future__ import annotations
@@ -17,30 +13,43 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-BATCH_COLUMN = "batch_id"
-
-
-def upsert_batch(batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Write one micro-batch of changed keys; idempotent per ``batch_id``."""
-    batch.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COLUMN}={batch_id}")
-
-
-def read_keyed(spark: SparkSession, table_path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
-    """The current row of every key: the one written by the latest batch."""
-    with_batch = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType(), True)])
-    versions = spark.read.schema(with_batch).parquet(table_path)
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+COMPACT_EVERY = 20
+
+
+def _folder(table_path: str, form: str, batch_id: int) -> str:
+    return f"{table_path.rstrip('/')}/form={form}/batch_id={batch_id}"
+
+
+def upsert_batch(
+    batch: DataFrame, batch_id: int, table_path: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY
+) -> None:
+    """Write one micro-batch of new or changed keys; idempotent per ``batch_id``."""
+    batch.write.mode("overwrite").parquet(_folder(table_path, "batch", batch_id))
+    if (batch_id + 1) % compact_every == 0:
+        rows = read_keyed(batch.sparkSession, table_path, batch.schema, keys, compacted_before=batch_id)
+        rows.write.mode("overwrite").parquet(_folder(table_path, "compact", batch_id))
+
+
+def read_keyed(
+    spark: SparkSession, table_path: str, schema: StructType, keys: Sequence[str], compacted_before: int | None = None
+) -> DataFrame:
+    """The current row of every key: the one written by the latest batch.
+
+    ``compacted_before`` ignores compactions from that batch on, so that one can be written again.
+    """
+    placed = StructType([*schema.fields, StructField("form", StringType()), StructField("batch_id", LongType())])
+    versions = spark.read.schema(placed).parquet(table_path)
+    compactions = versions.filter(F.col("form") == F.lit("compact"))
+    if compacted_before is not None:
+        compactions = compactions.filter(F.col("batch_id") < F.lit(compacted_before))
+    last = compactions.agg(F.max("batch_id")).first()[0]
+    if last is None:
+        current = versions.filter(F.col("form") == F.lit("batch"))
+    else:
+        start = F.when(F.col("form") == F.lit("compact"), F.col("batch_id") == F.lit(last))
+        current = versions.filter(start.otherwise(F.col("batch_id") > F.lit(last)))
     values = [c for c in schema.fieldNames() if c not in keys]
-    latest = versions.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row")
-    )
-    return latest.select(*[F.col(c) for c in keys], *[F.col(f"_row.{c}").alias(c) for c in values]).select(
-        *schema.fieldNames()
-    )
-
-
-def compact(spark: SparkSession, table_path: str, schema: StructType, keys: Sequence[str], into: str) -> DataFrame:
-    """Write the resolved table to ``into`` (one row per key) and return it read back."""
-    read_keyed(spark, table_path, schema, keys).write.mode("overwrite").parquet(into)
-    return spark.read.schema(schema).parquet(into)
+    latest = current.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*schema.fieldNames())

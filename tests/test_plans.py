@@ -6,6 +6,7 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import uuid
 
 import pytest
 
@@ -61,11 +62,11 @@ def test_hot_keys_collapse_before_the_shuffle(spark, folder):
     """A logged id or person holding a large share of the rows is reduced by
     map-side partial aggregation before any exchange moves its rows."""
     plan = plan_of(raw_queries.curated_outcomes(spark, folder))
-    for partial in ("partial_min(ts", "partial_min_by(", "partial_max((kind", "partial_sum("):
+    for partial in ("partial_min(ts", "partial_min(struct(", "partial_max((kind", "partial_sum("):
         assert partial in plan, partial
 
 
-def test_hot_logged_id_is_split_by_the_skew_join(spark):
+def test_hot_logged_id_is_split_by_the_skew_join(spark, scratch):
     """One logged id holds most hits; the identity lookup splits its partition
     instead of joining it in one task, and keeps every hit."""
     from pyspark.sql import functions as F
@@ -85,6 +86,9 @@ def test_hot_logged_id_is_split_by_the_skew_join(spark):
         F.col("id").alias("user_id"), (F.col("id") + 1).alias("person_id"),
         F.lit("login").alias("link_method"), F.current_timestamp().alias("linked_ts"),
     )
+    stored = f"{scratch}/links-{uuid.uuid4().hex[:8]}"
+    links.write.parquet(stored)
+    links = spark.read.parquet(stored)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.enabled": "true",

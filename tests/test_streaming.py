@@ -51,8 +51,8 @@ def test_first_exposures_survive_restart_and_resends(spark, scratch):
         deliver(spark, batch, schemas.WEB_HITS, source)
         everything += batch
         stream = jobs.read_stream(spark, source, "web_hits", max_files_per_trigger=1)
-        jobs.start_first_exposure_stream(stream, links, table, checkpoint).awaitTermination()
-    got = jobs.read_first_exposures(spark, table)
+        jobs.start_first_exposure_stream(stream, table, checkpoint).awaitTermination()
+    got = jobs.read_first_exposures(spark, table, links)
     hits = spark.createDataFrame(everything, schemas.WEB_HITS)
     expected = assignments.first_exposure(assignments.exposures(hits), links).select(*got.columns)
     assert_rows_match(got, expected.collect())
@@ -79,8 +79,29 @@ def test_person_dates_count_each_finance_row_once(spark, scratch):
 def test_replayed_batch_replaces_its_earlier_attempt(spark, scratch):
     table = os.path.join(scratch, f"keyed-{uuid.uuid4().hex[:8]}")
     schema = "k bigint, v double"
-    keyed_table.upsert_batch(spark.createDataFrame([(1, 1.0), (2, 2.0)], schema), 0, table)
-    keyed_table.upsert_batch(spark.createDataFrame([(2, 5.0)], schema), 1, table)
-    keyed_table.upsert_batch(spark.createDataFrame([(2, 5.0)], schema), 1, table)
+    keyed_table.upsert_batch(spark.createDataFrame([(1, 1.0), (2, 2.0)], schema), 0, table, ["k"])
+    keyed_table.upsert_batch(spark.createDataFrame([(2, 5.0)], schema), 1, table, ["k"])
+    keyed_table.upsert_batch(spark.createDataFrame([(2, 5.0)], schema), 1, table, ["k"])
     resolved = keyed_table.read_keyed(spark, table, spark.createDataFrame([], schema).schema, ["k"])
     assert_rows_match(resolved, [(1, 1.0), (2, 5.0)])
+
+
+def test_finance_rows_count_however_late_they_arrive(spark, scratch):
+    root = os.path.join("file:" + scratch.removeprefix("file:"), f"stream-{uuid.uuid4().hex[:8]}")
+    source, table, checkpoint = (f"{root}/{n}" for n in ("source", "table", "checkpoint"))
+    batches = ([fin(1, 7, 31, "booking", 15.0), fin(2, 8, 30, "booking", 5.0)], [fin(3, 7, 1, "booking", 100.0), fin(1, 7, 31, "booking", 15.0)])
+    for index, rows in enumerate(batches):
+        spark.createDataFrame(rows, schemas.FINANCE_EVENTS).repartition(2).write.parquet(f"{source}/arrival={index}")
+        stream = jobs.read_stream(spark, source, "finance_events")
+        jobs.start_person_dates_stream(stream, table, checkpoint).awaitTermination()
+    got = {r.person_id: (r.total_booking_mrr, r.bookings) for r in jobs.read_person_dates(spark, table).collect()}
+    assert got == {7: (115.0, 2), 8: (5.0, 1)}
+
+
+def test_compaction_keeps_the_latest_rows_and_can_be_replayed(spark, scratch):
+    table = os.path.join(scratch, f"keyed-{uuid.uuid4().hex[:8]}")
+    for batch, rows in enumerate([[(1, 1.0), (2, 2.0)], [(2, 5.0)], [(3, 3.0)], [(1, 9.0)], [(4, 4.0)]]):
+        for _ in range(2):
+            keyed_table.upsert_batch(spark.createDataFrame(rows, "k bigint, v double"), batch, table, ["k"], compact_every=2)
+    resolved = keyed_table.read_keyed(spark, table, spark.createDataFrame([], "k bigint, v double").schema, ["k"])
+    assert_rows_match(resolved, [(1, 9.0), (2, 5.0), (3, 3.0), (4, 4.0)])
