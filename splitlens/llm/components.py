@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from splitlens.llm.storage import checkpoint
 
 
+#: Links that one task reads. Few links go through few tasks, as most of a round is shuffling them.
+LINKS_PER_TASK = 100_000
+
+
+def _written(links: DataFrame) -> DataFrame:
+    table = checkpoint(links)
+    return table.coalesce(8 + table.count() // LINKS_PER_TASK)
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach, as columns `node` and `component`.
 
@@ -18,16 +27,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(f"`{a}` != `{b}`").distinct()
-    edges = checkpoint(edges)
+    edges = _written(edges)
     while True:
-        nested = edges.join(edges.select(F.col("v").alias("u")).distinct(), "u", "left_semi")
+        nested = edges.join(edges.select(F.col("v").alias("u")), "u", "left_semi")
         if nested.isEmpty():  # every node hangs directly on a smallest one
             break
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
-        edges = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
+        edges = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
         hung = edges.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        edges = checkpoint(hung.unionByName(lowest.withColumnRenamed("m", "v")).distinct())
+        edges = _written(hung.unionByName(lowest.withColumnRenamed("m", "v")).distinct())
     roots = edges.select(F.col("v").alias("u"), "v").distinct()
     return edges.unionByName(roots).toDF("node", "component")

@@ -209,8 +209,7 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", percent:
     many = shared.where(F.col("n") > FULL_BAND).select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = checkpoint(connected_components(alike.unionByName(many)))
 
-    confirmed = _confirmed_links(texts, classes.join(groups, F.col("id") == F.col("node")), percent, kind)
-    final = connected_components(confirmed).withColumnRenamed("node", "class_id")
+    final = _confirmed_groups(texts, classes.join(groups, F.col("id") == F.col("node")), percent, kind).toDF("class_id", "component")
     members = classes.select("set_key", F.col("id").alias("class_id")).join(final, "class_id", "left")
     members = members.select("set_key", F.coalesce("component", "class_id").alias("component"))
     found = described.select("id", "n_shingles", "set_key").join(members, "set_key", "left")
@@ -218,8 +217,8 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", percent:
     return found.select(F.col("id").alias(id_column), "n_shingles", component.alias("component_id"), (F.col("id") == component).alias("kept"))
 
 
-def _confirmed_links(texts: DataFrame, members: DataFrame, percent: int, kind: str) -> DataFrame:
-    """Compare the full sets of documents that the sketches connected.
+def _confirmed_groups(texts: DataFrame, members: DataFrame, percent: int, kind: str) -> DataFrame:
+    """Compare the full sets of documents that the sketches connected; a node and its component each.
 
     A group is dealt into blocks of bounded size. First each block is compared within itself and
     with the group's first document, which already connects most large groups of copies. Blocks are
@@ -238,15 +237,15 @@ def _confirmed_links(texts: DataFrame, members: DataFrame, percent: int, kind: s
 
     everywhere = F.when(F.col("id") == F.col("component"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
     alone = rows.withColumn("at", F.explode(everywhere)).withColumns({"key": F.xxhash64("component", "at"), "side": F.lit(-1), "label": F.col("id")})
-    links = checkpoint(compare(alone))
+    labels = connected_components(compare(alone))
 
     split = rows.where("blocks > 1")
-    if split.isEmpty():
-        return links
-    labels = connected_components(links)
     split = split.join(labels.toDF("id", "label"), "id", "left").withColumn("label", F.coalesce("label", "id"))
     apart = split.groupBy("component").agg(F.min("label").alias("l"), F.max("label").alias("h")).where("l != h").select("component")
+    apart = checkpoint(apart)
+    if apart.isEmpty():
+        return labels
     others = F.filter(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: other != F.col("block"))
     met = split.join(apart, "component").withColumn("other", F.explode(others))
     met = met.withColumns({"key": F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")), "side": F.col("block")})
-    return links.unionByName(compare(met))
+    return connected_components(labels.toDF("a", "b").unionByName(compare(met)))
