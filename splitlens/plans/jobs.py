@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -176,11 +176,11 @@ def incremental_outcomes_refresh(
     schema = _schema_of(funnel.curated_outcomes(sources))
     if touched:
         scoped = sources.replace(web_hits=sources.web_hits.filter(F.col("experiment_name").isin(touched)))
-        # Counted while writing; the number of experiments is bounded by their catalogue.
-        written = Observation()
-        counts = [F.count_if(F.col("experiment_name") == F.lit(name)).alias(f"n{i}") for i, name in enumerate(touched)]
-        sinks.publish_by_experiment(funnel.curated_outcomes(scoped).observe(written, *counts), outcomes_path)
-        emptied = [name for i, name in enumerate(touched) if not written.get[f"n{i}"]]
+        refreshed = funnel.curated_outcomes(scoped).persist()
+        sinks.publish_by_experiment(refreshed, outcomes_path)
+        left = {row[0] for row in refreshed.select("experiment_name").distinct().collect()}  # bounded like touched
+        refreshed.unpersist()
+        emptied = [name for name in touched if name not in left]
         sinks.empty_experiments(spark, outcomes_path, schema, emptied)
     return sinks.read_published(spark, outcomes_path, schema)
 

@@ -7,12 +7,14 @@ exercises one rule or one date boundary, so a failure names the rule.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
 
 from splitlens.operators import assignments, deepdive, funnel
-from splitlens.sources import schemas
+from splitlens.plans import jobs
+from splitlens.sources import schemas, sinks
 from splitlens.sources.raw import RawSources
 
 EXP = "exp"
@@ -189,3 +191,14 @@ def test_stages_do_not_depend_on_input_partitioning(sources, stages):
     again = funnel.outcome_stages(shuffled)
     assert again.columns == stages.columns
     assert_rows_match(again, stages.collect())
+
+
+def test_refresh_empties_an_experiment_that_loses_all_its_visitors(spark, sources, scratch):
+    path = f"{scratch}/refresh-{uuid.uuid4().hex[:8]}"
+    sinks.publish_by_experiment(funnel.curated_outcomes(sources), path, replace_all=True)
+    early = [(900 + p, p, at(jan(2)), "conversion", None, "billing", at(jan(25))) for p in [*PEOPLE, 17, 18]]
+    late = spark.createDataFrame(early, schemas.FINANCE_EVENTS)
+    full = sources.replace(finance_events=sources.finance_events.unionByName(late))
+    for _ in range(2):
+        refreshed = jobs.incremental_outcomes_refresh(full, sources.web_hits.limit(0), late, path)
+        assert refreshed.count() == 0
