@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -198,6 +198,45 @@ def bayesian_report(
     )
 
 
+def earlier_experiments(experiments: DataFrame, with_control: DataFrame) -> DataFrame:
+    """For each experiment, the last one with a control that ended before it started.
+
+    Of several that ended on one day, the smallest name is taken. The window has no partitions: it
+    runs over the experiment catalogue alone, which does not grow with the data.
+    """
+    ends = experiments.join(with_control, "experiment_name", "left_semi").select(
+        F.col("end_date").alias("_day"), F.lit(1).alias("_is_end"), F.col("experiment_name").alias("prior_experiment")
+    )
+    starts = experiments.select(F.col("start_date").alias("_day"), F.lit(0).alias("_is_end"), "experiment_name")
+    order = Window.orderBy("_day", "_is_end", F.desc("prior_experiment"))
+    found = F.last("prior_experiment", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    timeline = starts.unionByName(ends, allowMissingColumns=True).withColumn("prior_experiment", found)
+    return timeline.filter("_is_end = 0").select("experiment_name", "prior_experiment")
+
+
+def earlier_prior_report(
+    pairs: DataFrame, rates: DataFrame, experiments: DataFrame, n_draws: int = DEFAULT_DRAWS, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """:func:`bayesian_report` with the control posterior of an earlier experiment as the prior.
+
+    ``pairs`` is funnel counts paired with the control, ``rates`` the rate metrics per variant.
+    Without an earlier experiment the prior is Beta(1, 1). Priors are not chained further back.
+    """
+    controls = rates.filter(F.col("variant") == F.lit("control"))
+    earlier = earlier_experiments(experiments, controls).filter(F.col("prior_experiment").isNotNull())
+    priors = beta_posterior(controls).select(
+        F.col("experiment_name").alias("prior_experiment"), "metric", F.col("posterior_a").alias("prior_a"), F.col("posterior_b").alias("prior_b")
+    )
+    keys = ["experiment_name", "variant", "metric"]
+    shapes = posterior_shapes(rate_pairs(pairs), 0.0, 0.0).join(earlier.join(priors, "prior_experiment"), ["experiment_name", "metric"], "left")
+    a, b = F.coalesce("prior_a", F.lit(1.0)), F.coalesce("prior_b", F.lit(1.0))
+    shapes = shapes.withColumns({"prior_a": a, "prior_b": b})
+    updated = shapes.withColumns({name: F.col(name) + F.col(f"prior_{name[0]}") for name in ("a_c", "b_c", "a_t", "b_t")})
+    valid = updated.withColumn("a_c", F.when((F.col("prior_a") > 0) & (F.col("prior_b") > 0), F.col("a_c")))
+    summary = posterior_comparison(valid, n_draws, seed)
+    return shapes.select(*keys, "prior_experiment", "prior_a", "prior_b").join(summary, keys)
+
+
 def bayesian_mean_difference(summary_pairs: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Flat-prior normal approximation to the posterior of the mean MRR difference.
 

@@ -145,6 +145,14 @@ def bayesian_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return _posterior(spark, data_dir).orderBy("experiment_name", "variant", "metric")
 
 
+def per_experiment_prior(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Bayesian readout with each experiment's prior learned from an earlier one's control."""
+    clean = _clean(spark, data_dir)
+    rates = aggregate.rate_metrics(aggregate.variant_counts(clean))
+    experiments = readers.read_table(spark, data_dir, "experiments")
+    return bayesian.earlier_prior_report(frequentist.count_pairs(clean), rates, experiments)
+
+
 def bayesian_mean_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal-approximation posterior of the mean MRR difference."""
     return bayesian.bayesian_mean_difference(frequentist.summary_pairs(_clean(spark, data_dir)))

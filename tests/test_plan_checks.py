@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from splitlens.functions import stats
-from splitlens.operators import quasi_experiment, ratio
+from splitlens.operators import bayesian, quasi_experiment, ratio
+from splitlens.operators.frequentist import RATE_METRICS
 from splitlens.sources import schemas, sinks
 
 
@@ -59,3 +60,22 @@ def test_an_experiment_can_be_emptied_and_others_keep_their_files(spark, scratch
     left = sinks.read_published(spark, path, table.schema)
     assert [tuple(r) for r in left.collect()] == [("b", 2)]
     assert left.select(F.input_file_name()).collect() == before
+
+
+def test_prior_is_the_control_posterior_of_the_last_experiment_that_ended_before(spark):
+    day = lambda d: dt.date(2024, 1, d)
+    dates = [("a", 1, 5), ("b", 1, 5), ("c", 5, 9), ("d", 6, 9), ("no_control", 1, 6), ("e", 20, 30)]
+    catalogue = spark.createDataFrame([(n, day(s), day(e)) for n, s, e in dates], "experiment_name string, start_date date, end_date date")
+    controls = spark.createDataFrame([(n,) for n in "abcde"], "experiment_name string")
+    found = {r[0]: r[1] for r in bayesian.earlier_experiments(catalogue, controls).collect()}
+    assert found == {"a": None, "b": None, "c": None, "d": "a", "no_control": None, "e": "c"}
+    rates = [(n, "control", m, 30, 100) for n in "ad" for m in ("activation_rate", "conversion_rate", "new_booking_rate")]
+    rates = spark.createDataFrame(rates, "experiment_name string, variant string, metric string, successes long, trials long")
+    names = [successes for _, successes in RATE_METRICS]
+    row = {"experiment_name": "d", "variant": "t", "users": 100, "control_users": 100} | {n: 50 for n in names} | {f"control_{n}": 30 for n in names}
+    got = bayesian.earlier_prior_report(spark.createDataFrame([row]), rates, catalogue).collect()
+    assert len(got) == 3
+    for r in got:
+        assert (r.prior_experiment, r.prior_a, r.prior_b) == ("a", 31.0, 71.0)
+        assert r.posterior_mean_control == pytest.approx(61 / 202, abs=0.002)
+        assert r.posterior_mean_treatment == pytest.approx(81 / 202, abs=0.002)
