@@ -23,6 +23,8 @@ from splitlens.llm.words import LOWER, NOT_ALPHANUMERIC, small_batches, utf8, wo
 
 #: Phrases that are always reported, wherever their words stand in a row, and their labels.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
+#: The rarest word of each phrase.
+PHRASE_KEYWORDS = {"cc", "license", "reserved"}
 
 #: License id: pattern of its name in words, its keyword, and its versions.
 LICENSES = {
@@ -170,7 +172,7 @@ def phrase_places(words: list[str]) -> list[tuple[int, str]]:
 @lru_cache(maxsize=1)
 def _keyword_hashes() -> np.ndarray:
     """Fingerprints of the words without which neither a rule nor a phrase can match."""
-    keywords = {k for r in signature_rules() for k in r.keywords} | {phrase.split()[-1] if phrase != "cc by" else "cc" for phrase in PHRASES}
+    keywords = {k for r in signature_rules() for k in r.keywords} | PHRASE_KEYWORDS
     joined = np.frombuffer(" ".join(sorted(keywords)).encode(), np.uint8)
     return np.sort(word_hashes(joined, np.array([0, len(joined)]), separator=NOT_ALPHANUMERIC)[0])
 
