@@ -12,7 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from splitlens.operators import assignments as assign
-from splitlens.operators import bayesian, deepdive, frequentist, funnel, ratio
+from splitlens.operators import (
+    attribution,
+    bayesian,
+    deepdive,
+    frequentist,
+    funnel,
+    interactions,
+    monitoring,
+    ratio,
+    revenue_impact,
+    usage_adjustment,
+)
 from splitlens.operators import quasi_experiment as quasi
 from splitlens.operators.cohort import CLEAN_CONTAMINATION
 from splitlens.plans import jobs
@@ -225,3 +236,31 @@ def difference_in_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Effect of changes shipped without randomisation, against the trend of untreated persons."""
     plans = readers.read_table(spark, data_dir, "experiment_plans")
     return quasi.difference_in_differences(funnel.curated_outcomes(_sources(spark, data_dir)), plans)
+
+
+def revenue_impact_report(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Recurring revenue that treatment persons paid over control, month by month after exposure."""
+    src = _sources(spark, data_dir)
+    return revenue_impact.revenue_impact(funnel.curated_outcomes(src), src.subscriptions, as_of)
+
+
+def sequential_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily conversion of running experiments with a p-value that may be read every day."""
+    return monitoring.sequential_monitoring(_stages(_sources(spark, data_dir)))
+
+
+def usage_adjusted_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Treatment effects adjusted for each person's product usage before exposure."""
+    src = _sources(spark, data_dir)
+    return usage_adjustment.usage_adjusted_report(funnel.curated_outcomes(src), src.usage_events)
+
+
+def experiment_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How experiments change each other's conversion lift among the persons they share."""
+    return interactions.experiment_interactions(curated_outcomes(spark, data_dir))
+
+
+def booking_source_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Booked recurring revenue per month and the traffic source that last brought the person."""
+    src = _sources(spark, data_dir)
+    return attribution.booking_source_attribution(src.finance_events, src.web_hits, src.id_links)

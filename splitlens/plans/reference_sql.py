@@ -63,6 +63,11 @@ QUERY_FILES = {
     "cohort_retention_matrix": "cohort_retention_matrix",
     "funnel_stage_counts": "funnel_stage_counts",
     "finance_stream_person_dates": "person_finance_dates",
+    "revenue_impact_report": "revenue_impact_report",
+    "sequential_monitoring": "sequential_monitoring",
+    "usage_adjusted_report": "usage_adjusted_report",
+    "experiment_interactions": "experiment_interactions",
+    "booking_source_attribution": "booking_source_attribution",
 }
 
 
