@@ -32,6 +32,16 @@ FARTHEST = 60.0
 _LEAST_VARIANCE = (1.0, 0.04, 0.02, 0.02)
 _CENTRAL_SHRINKS = 1.5
 _N = range(len(_LEAST_VARIANCE))
+#: Groups whose values may be sent to every task: some megabytes at most.
+MOST_SENT = 20_000
+
+
+def _with_group_values(rows: DataFrame, values: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Give every row the values of its group; `values` is a written table of one row per group.
+
+    Up to MOST_SENT groups go to every task, so a group that holds a third of all rows stays where it is.
+    """
+    return rows.join(F.broadcast(values) if values.count() <= MOST_SENT else values, keys, how)
 
 
 def text_statistics(documents: DataFrame, *columns: str) -> DataFrame:
@@ -93,13 +103,13 @@ def quality_rules(documents: DataFrame, *, id_column: str = "doc_id") -> DataFra
 
     sizes = counted.where(~F.col("base_failed")).groupBy("lang", "source").count()
     own = F.col("count") >= SMALLEST_GROUP
-    groups = sizes.select("lang", "source", *(F.when(own, F.col(c)).otherwise("").alias(f"_{c}") for c in ("lang", "source")), (~own).alias("_pooled"))
+    groups = checkpoint(sizes.select("lang", "source", *(F.when(own, F.col(c)).otherwise("").alias(f"_{c}") for c in ("lang", "source")), (~own).alias("_pooled")))
     keys = ["_pooled", "_lang", "_source"]
     per_word = 1 / F.greatest(F.col("n_words"), F.lit(1))
     vector = (F.log1p("n_words"), F.col("word_chars") * per_word, F.log1p(10 * F.col("n_symbols") * per_word), F.col("n_repeat_words") * per_word)
-    placed = counted.join(groups, ["lang", "source"], "left").withColumns({f"_v{i}": v.cast("double") for i, v in enumerate(vector)})
+    placed = _with_group_values(counted, groups, ["lang", "source"], "left").withColumns({f"_v{i}": v.cast("double") for i, v in enumerate(vector)})
     estimates = _central_estimates(placed.where(~F.col("base_failed")), keys)
-    judged = placed.join(estimates, keys, "left").withColumn("distance", _distance())
+    judged = _with_group_values(placed, estimates, keys, "left").withColumn("distance", _distance())
     return judged.select(
         F.col("_id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(F.col("distance") <= FARTHEST, F.lit(True))).alias("kept"),
@@ -119,9 +129,9 @@ def _central_estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
     start = start.where(F.col("_n") >= SMALLEST_GROUP).withColumns({f"_m{i}": F.col(f"_q{i}")[1] for i in _N} | spread | none)
     estimates = _factor(start, keys)
     for _ in range(STEPS + 1):
-        measured = rows.join(estimates, keys).withColumn("_d", _distance())
+        measured = _with_group_values(rows, estimates, keys).withColumn("_d", _distance())
         cuts = checkpoint(measured.groupBy(*keys).agg(F.percentile_approx("_d", CENTRAL, 1000).alias("_cut")))
-        central = measured.join(cuts, keys).where(F.col("_d") <= F.col("_cut"))
+        central = _with_group_values(measured, cuts, keys).where(F.col("_d") <= F.col("_cut"))
         means = [F.avg(f"_v{i}").alias(f"_m{i}") for i in _N]
         spreads = [(F.covar_pop(f"_v{i}", f"_v{j}") * _CENTRAL_SHRINKS).alias(f"_c{i}{j}") for i in _N for j in range(i + 1)]
         estimates = _factor(central.groupBy(*keys).agg(*means, *spreads), keys)
