@@ -29,13 +29,13 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take passages out that stand elsewhere too. Texts without any stay as they are, line breaks included."""
-    cut = repeats.remove_repeats(docs.withColumn("_whole", F.col("text")))
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("_whole"))
-    changed = cut.withColumn("text", text)
+    others = F.struct(*(c for c in docs.columns if c != "text")).alias("others")  # whatever their names
+    cut = repeats.remove_repeats(docs.select("doc_id", "text", others), keep_unchanged=True)
+    values = {c: F.col("kept_text") if c == "text" else F.col("others").getField(c) for c in docs.columns}
     if "n_chars" in docs.columns:
-        length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-        changed = changed.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+        length = F.when(F.col("n_removed") > 0, F.length("kept_text")).otherwise(values["n_chars"])
+        values["n_chars"] = length.cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(value.alias(name) for name, value in values.items()))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -120,12 +120,15 @@ def repeated_windows(documents: DataFrame, *, id_column: str = "doc_id", size: i
     return found.groupBy("id").agg(starts.alias("starts")).withColumnRenamed("id", id_column)
 
 
-def remove_repeats(documents: DataFrame, *, id_column: str = "doc_id", size: int = WINDOW) -> DataFrame:
+def remove_repeats(
+    documents: DataFrame, *, id_column: str = "doc_id", size: int = WINDOW, keep_unchanged: bool = False
+) -> DataFrame:
     """Take every word out that lies in a repeated window of `size` words; all copies go.
 
     Returns the documents' columns with n_words, n_removed and kept_text, the words left joined by
-    single spaces, in place of `text`. Windows are judged on the input. A null text counts as empty. Ids must be
-    unique and not null.
+    single spaces, in place of `text`. With `keep_unchanged`, a text that loses no word stays as it
+    is, line breaks included. Windows are judged on the input. A null text counts as empty, or stays
+    null with `keep_unchanged`. Ids must be unique and not null.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,7 +144,7 @@ def remove_repeats(documents: DataFrame, *, id_column: str = "doc_id", size: int
                     np.add.at(change, at + size, -1)
                     words = [w for w, covered in zip(words, np.cumsum(change).tolist(), strict=False) if not covered]
                 n_removed.append(n_words[-1] - len(words))
-                kept.append(b" ".join(words).decode())
+                kept.append(text if keep_unchanged and not n_removed[-1] else b" ".join(words).decode())
             yield pa.record_batch([batch.column(0), pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.string())], ["row", "n_words", "n_removed", "kept_text"])
 
     added = ("n_words", "n_removed", "kept_text")

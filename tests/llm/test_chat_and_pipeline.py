@@ -48,3 +48,24 @@ def test_stages_keep_clean_documents_and_the_columns(spark, data_root):
     assert 0.6 * count < docs.count() < count
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_passages_are_cut_and_everything_else_stays(spark):
+    """Made-up texts; some columns have names that the operators use for their own results."""
+    import corpus_pipeline
+
+    shared = " ".join(f"w{i}" for i in range(40))
+    texts = [f"first\n\n{shared} a", f"{shared}\tsecond", "on  two\nlines", None, ""]
+    docs = spark.createDataFrame(
+        [(i, t, "en", -1, f"x{i}", None) for i, t in enumerate(texts)],
+        "doc_id long, text string, lang string, n_chars int, n_words string, n_removed double",
+    )
+    cut = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert cut.columns == docs.columns
+    assert sorted(tuple(r) for r in cut.collect()) == [
+        (0, "first a", "en", 7, "x0", None),
+        (1, "second", "en", 6, "x1", None),
+        (2, "on  two\nlines", "en", -1, "x2", None),
+        (3, None, "en", -1, "x3", None),
+        (4, "", "en", -1, "x4", None),
+    ]
