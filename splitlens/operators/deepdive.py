@@ -316,19 +316,26 @@ def details_segment_performance(details: DataFrame) -> DataFrame:
     return segment_comparison(clean, DETAIL_DIMENSIONS, distinct_users=False)
 
 
+def _sent_if_few(table: DataFrame, most: int = 10_000) -> DataFrame:
+    """The table as a side of a join. It is run, and sent to every task if it has at most ``most`` rows."""
+    rows = table.limit(most + 1).collect()
+    return F.broadcast(table.sparkSession.createDataFrame(rows, table.schema)) if len(rows) <= most else table
+
+
 def outlier_slice(rows: DataFrame, quantile: float = 0.99) -> DataFrame:
     """Rows whose ``nb_mrr`` exceeds the experiment's ``quantile``, pooled over variants.
 
     Each gets its share of the variant's total ``nb_mrr``. The threshold is
-    exact (see :func:`splitlens.operators.quantiles.exact_quantile`); variant
-    totals are a grouped sum joined back to the few outlier rows, not a
-    window over a whole variant.
+    exact (see :func:`splitlens.operators.quantiles.exact_quantile`).
+    Thresholds and totals are worked out first, one row per variant, and go
+    to the rows, which are never shuffled on their few experiments.
     """
     population = rows.filter(F.col("variant").isNotNull() & F.col("nb_mrr").isNotNull())
     threshold = exact_quantile(population, ["experiment_name"], "nb_mrr", quantile, alias="threshold")
     totals = population.groupBy("experiment_name", "variant").agg(F.sum("nb_mrr").alias("_total"))
-    outliers = population.join(threshold, "experiment_name").filter(F.col("nb_mrr") > F.col("threshold"))
-    return outliers.join(totals, ["experiment_name", "variant"]).select(
+    limits = _sent_if_few(totals.join(threshold, "experiment_name"))
+    outliers = population.join(limits, ["experiment_name", "variant"]).filter(F.col("nb_mrr") > F.col("threshold"))
+    return outliers.select(
         "experiment_name",
         "variant",
         "user_id",

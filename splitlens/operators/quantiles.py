@@ -1,31 +1,24 @@
 """Exact grouped quantiles without gathering a group in one task.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-aggregation buffer, which does not scale when one group holds a large share
-of the rows. Here a ``percentile_approx`` sketch (rank error at most
-``n / accuracy``) first brackets the target ranks. Groups under
-``10 * accuracy`` rows skip the bracket, which then holds the whole group.
-A second sketch cuts the bracket into ``REFINE_CUTS`` intervals at its own
-quantiles; every interval is counted exactly (equal values always share an
-interval), a running sum over those few counts finds the interval or two
-that hold the target ranks, and only their values are counted per distinct
-value and ranked. The only per-group sequential step is therefore a running
-sum over about ``n * 10 / (accuracy * REFINE_CUTS)`` distinct values, not
-over the whole group.
-
-The result interpolates linearly between the order statistics at
-``q * (n - 1)``, as ``numpy.percentile`` does by default.
+Spark's exact ``percentile`` keeps every distinct value of a group in one aggregation buffer, which
+does not scale when one group holds a large share of the rows. Here rows are first counted per
+distinct value, combined before the shuffle and spread by value, so a hot group is as well divided
+as any. Values then fall into narrow buckets; a running sum over the counts of a group's buckets
+finds the one or two that hold the target ranks, and only the values in those are ranked.
+
+The result interpolates linearly between the order statistics at ``q * (n - 1)``, as
+``numpy.percentile`` does by default.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Buckets per factor of e in the size of a value.
 DEFAULT_ACCURACY = 10_000
-REFINE_CUTS = 100
 
 
 def exact_quantile(
@@ -36,70 +29,35 @@ def exact_quantile(
     accuracy: int = DEFAULT_ACCURACY,
     alias: str = "quantile",
 ) -> DataFrame:
-    """One row per group with the exact ``q`` quantile of the non-null ``value_col``."""
-    keys = list(group_cols)
-    value = F.col(value_col).cast("double")
-    margin = 5.0 / accuracy
-    values = df.select(*keys, value.alias("_v")).filter(F.col("_v").isNotNull())
-    small = F.col("_n") < F.lit(10 * accuracy)
-    bounds = F.percentile_approx(
-        "_v", F.array(F.lit(max(0.0, q - margin)), F.lit(min(1.0, q + margin))), accuracy
-    )
-    stats = (
-        values.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("_n"), bounds.alias("_b"))
-        .select(
-            *keys,
-            "_n",
-            F.when(small, F.lit(float("-inf"))).otherwise(F.col("_b")[0]).alias("_lo"),
-            F.when(small, F.lit(float("inf"))).otherwise(F.col("_b")[1]).alias("_hi"),
-        )
-        .withColumn("_h", F.lit(q) * (F.col("_n") - F.lit(1)).cast("double"))
-        .withColumn("_r_lo", F.floor("_h"))
-        .withColumn("_r_hi", F.ceil("_h"))
-    )
-    joined = values.join(stats.select(*keys, "_lo", "_hi"), keys)
-    below = joined.groupBy(*keys).agg(F.count_if(F.col("_v") < F.col("_lo")).alias("_below"))
-    inside = joined.filter((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).select(*keys, "_v")
-
-    cut_points = F.array(*[F.lit(i / REFINE_CUTS) for i in range(1, REFINE_CUTS)])
-    cuts = inside.groupBy(*keys).agg(F.percentile_approx("_v", cut_points, accuracy).alias("_cuts"))
-    interval = F.size(F.filter(F.col("_cuts"), lambda c: c < F.col("_v")))
-    hist = (
-        inside.join(cuts, keys)
-        .withColumn("_k", interval)
-        .groupBy(*keys, "_k", "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-    )
-
-    def holds(rank: str, first: str, last: str) -> F.Column:
-        return (F.col(first) <= F.col(rank)) & (F.col(rank) <= F.col(last))
+    """One row per group with the exact ``q`` quantile of the non-null ``value_col``.
 
-    by_interval = Window.partitionBy(*keys).orderBy("_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = (
-        hist.groupBy(*keys, "_k")
-        .agg(F.sum("_c").alias("_kc"))
-        .join(below, keys)
-        .join(stats.select(*keys, "_h", "_r_lo", "_r_hi"), keys)
-        .withColumn("_k_last", F.col("_below") + F.sum("_kc").over(by_interval) - F.lit(1))
-        .withColumn("_k_first", F.col("_k_last") - F.col("_kc") + F.lit(1))
-        .filter(holds("_r_lo", "_k_first", "_k_last") | holds("_r_hi", "_k_first", "_k_last"))
-        .select(*keys, "_k", "_k_first", "_h", "_r_lo", "_r_hi")
-    )
-    within = Window.partitionBy(*keys, "_k").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        hist.join(spans, [*keys, "_k"])
-        .withColumn("_last", F.col("_k_first") + F.sum("_c").over(within) - F.lit(1))
-        .withColumn("_first", F.col("_last") - F.col("_c") + F.lit(1))
-    )
-    picked = ranked.groupBy(*keys).agg(
-        F.max(F.when(holds("_r_lo", "_first", "_last"), F.col("_v"))).alias("_v_lo"),
-        F.max(F.when(holds("_r_hi", "_first", "_last"), F.col("_v"))).alias("_v_hi"),
-        F.first("_h").alias("_h"),
-        F.first("_r_lo").alias("_r_lo"),
+    ``accuracy`` sets how narrow the buckets are, about ``1 / accuracy`` of a value's size (and that
+    much absolutely below 1). It decides how many values are ranked in one task, never the result.
+    """
+    keys = list(group_cols)
+    values = df.select(*keys, F.col(value_col).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    # Rises with the value, so that equal values share a bucket and buckets are in order.
+    bucket = F.floor(F.signum("_v") * F.log1p(F.abs("_v")) * accuracy)
+    counts = values.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_n")).withColumn("_bucket", bucket)
+
+    def ranked(rows: DataFrame, within: Sequence[str], order: str, before: Column) -> DataFrame:
+        """Add the first and last rank, from 0, of the ``_n`` values that each row stands for."""
+        so_far = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        last = before + F.sum("_n").over(so_far) - 1
+        return rows.withColumn("_last", last).withColumn("_first", F.col("_last") - F.col("_n") + 1)
+
+    def holds(rank: str) -> Column:
+        return F.col(rank).between(F.col("_first"), F.col("_last"))
+
+    target = F.lit(q) * (F.sum("_n").over(Window.partitionBy(*keys)) - 1).cast("double")
+    buckets = counts.groupBy(*keys, "_bucket").agg(F.sum("_n").alias("_n")).withColumn("_target", target)
+    buckets = buckets.withColumn("_low", F.floor("_target")).withColumn("_high", F.ceil("_target"))
+    chosen = ranked(buckets, keys, "_bucket", F.lit(0)).filter(holds("_low") | holds("_high"))
+    chosen = chosen.select(*keys, "_bucket", F.col("_first").alias("_before"), "_target", "_low", "_high")
+    inside = ranked(counts.join(chosen, [*keys, "_bucket"]), [*keys, "_bucket"], "_v", F.col("_before"))
+    picked = inside.groupBy(*keys).agg(
+        F.max(F.when(holds("_low"), F.col("_v"))).alias("_v_low"),
+        F.max(F.when(holds("_high"), F.col("_v"))).alias("_v_high"),
+        F.max(F.col("_target") - F.col("_low")).alias("_part"),
     )
-    frac = F.col("_h") - F.col("_r_lo")
-    exact = F.col("_v_lo") + frac * (F.col("_v_hi") - F.col("_v_lo"))
-    missed = F.raise_error(F.lit("the sketch missed the target rank of a group; use a higher accuracy")).cast("double")
-    # Every group with values must come back with both order statistics.
-    return stats.select(*keys).join(picked, keys, "left").select(*keys, F.coalesce(exact, missed).alias(alias))
+    return picked.select(*keys, (F.col("_v_low") + F.col("_part") * (F.col("_v_high") - F.col("_v_low"))).alias(alias))

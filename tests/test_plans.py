@@ -116,3 +116,9 @@ def test_hot_logged_id_is_split_by_the_skew_join(spark, scratch):
     counts = {r.person_id: r["count"] for r in rows}
     assert counts[7] == 360_000 and sum(counts.values()) == 400_000
     assert "skew=true" in final, "\n".join(l for l in final.splitlines() if "Join" in l or "AQEShuffleRead" in l)
+
+
+def test_outliers_are_found_without_shuffling_the_rows(spark, folder):
+    """Few experiments hold all rows, so the thresholds go to the rows and not the other way round."""
+    plan = plan_of(staging_queries.outlier_slice(spark, folder))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

@@ -1,8 +1,7 @@
 """Exact grouped quantiles against NumPy on the same values.
 
-A small ``accuracy`` makes the larger groups take the sketch-bracketed path
-that very large groups take in production, while the small groups take the
-whole-histogram path.
+A small ``accuracy`` makes each bucket hold many distinct values, as the
+buckets of very large groups do.
 """
 
 from __future__ import annotations
@@ -16,7 +15,7 @@ from splitlens.operators.quantiles import exact_quantile
 def _groups(seed: int) -> dict[str, list[float | None]]:
     rng = np.random.default_rng(seed)
     return {
-        # A hot group many times the bracketing threshold, heavy-tailed and with ties.
+        # A hot group, heavy-tailed and with ties.
         "hot": list(np.round(rng.lognormal(3.0, 1.2, 30_000), 1)),
         "ties": [5.0] * 2_000 + [7.0] * 3 + [1.0] * 2,
         "few": [3.0, 1.0, 2.0],
@@ -41,7 +40,7 @@ def test_matches_numpy(spark, q):
         assert got[g] == pytest.approx(float(np.percentile(present, q * 100)), rel=1e-12, abs=1e-12), g
 
 
-def test_default_accuracy_takes_the_whole_histogram(spark):
+def test_default_accuracy(spark):
     values = [float(v) for v in range(1, 1001)]
     df = spark.createDataFrame([("a", v) for v in values], "g string, v double")
     (r,) = exact_quantile(df, ["g"], "v", 0.99).collect()
@@ -49,9 +48,9 @@ def test_default_accuracy_takes_the_whole_histogram(spark):
 
 
 @pytest.mark.parametrize("q", [0.01, 0.37, 0.5, 0.99])
-def test_target_ranks_split_across_intervals(spark, q):
-    """Tiny sketches make every interval hold a couple of values, so the two
-    order statistics around the target often sit in different intervals."""
+def test_target_ranks_split_across_buckets(spark, q):
+    """Buckets hold a few values each, so the two order statistics around the
+    target often sit in different buckets."""
     rng = np.random.default_rng(11)
     groups = {f"g{i}": list(rng.integers(0, 60, int(rng.integers(21, 300))).astype(float)) for i in range(12)}
     rows = [(g, float(v)) for g, values in groups.items() for v in values]
