@@ -6,6 +6,9 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Lets Spark delete a query's shuffle files when it ends, not when the driver next collects garbage.
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that spark.checkpoint.dir names.
@@ -23,6 +26,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def checkpoint(table: DataFrame) -> DataFrame:
-    """The table written once to shared storage; a lost executor later rereads it from there."""
-    shared_folder(table.sparkSession)
-    return table.checkpoint()
+    """The table written once to shared storage; a lost executor later rereads it from there.
+
+    Nothing needs the shuffle files behind a written table, so they are freed at once.
+    """
+    spark = table.sparkSession
+    shared_folder(spark)
+    before = spark.conf.get(_FREE_SHUFFLES, "false")
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        return table.select("*").checkpoint()  # planned anew, so that no other result uses its shuffles
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
