@@ -30,8 +30,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _written(edges)
     while True:
         nested = edges.join(edges.select(F.col("v").alias("u")), "u", "left_semi")
-        if nested.isEmpty():  # every node hangs directly on a smallest one
-            break
+        if nested.isEmpty() and edges.groupBy("u").count().where("count > 1").isEmpty():
+            break  # every node hangs directly on a smallest one, and on no other
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
         edges = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))

@@ -36,6 +36,11 @@ def test_components_of_chains_and_stars(spark):
     assert found == {**dict.fromkeys(range(100, 141), 100), 3: 3, 7: 3, 9: 3, 50: 50, 51: 50}
 
 
+def test_components_of_a_node_between_two_others(spark):
+    found = connected_components(spark.createDataFrame([(1, 3), (2, 3)], "a long, b long")).collect()
+    assert sorted((r.node, r.component) for r in found) == [(1, 1), (2, 1), (3, 1)]
+
+
 def test_stages_keep_clean_documents_and_the_columns(spark, data_root):
     import corpus_pipeline
 
