@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from splitlens.llm import contamination, near_duplicates, packing, quality, repeats
 from splitlens.llm.storage import checkpoint
 
+#: Least similarity, in per cent, of two documents of which one is enough.
+NEAR = 80
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that break a quality rule or lie far outside their language and source."""
@@ -23,7 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of documents that are linked as near duplicates, keep the one with the smallest id."""
-    first = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
+    first = near_duplicates.near_duplicates(docs, percent=NEAR).where("kept").select("doc_id")
     return docs.join(first, "doc_id", "left_semi").select(docs.columns)
 
 

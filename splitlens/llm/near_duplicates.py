@@ -25,12 +25,12 @@ from splitlens.llm.words import mix, small_batches, utf8, windows, word_hashes
 
 SHINGLE = 5
 #: MinHash samples of a document. The first BANDS * BAND_ROWS of them form bands: a pair of
-#: similarity 0.85 shares at least one of 16 bands of 5 with probability 0.9999.
-SAMPLES, BANDS, BAND_ROWS = 160, 16, 5
+#: similarity 0.8 misses all 32 bands of 5 about three times in a million.
+SAMPLES, BANDS, BAND_ROWS = 160, 32, 5
 SKETCH_BITS = 1024
 #: Candidates go on if their estimated similarity is at most this much too low: over four standard
-#: errors of the estimate.
-SLACK = 0.13
+#: errors of the estimate, for similarities from 0.8.
+SLACK = 0.15
 #: Documents that one task compares with each other at a time, and words that these may have.
 BLOCK_DOCUMENTS, BLOCK_WORDS = 500, 2_000_000
 #: Documents in a band that are compared by sketch; fuller bands are connected without a look.
@@ -200,11 +200,12 @@ def near_duplicates(documents: DataFrame, *, id_column: str = "doc_id", percent:
     classes = described.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("id", "n_shingles", "sketch", "bands")).alias("c"))
     classes = checkpoint(classes.select("set_key", "c.*"))
 
-    banded = classes.select(F.explode("bands").alias("bucket"), "id", "sketch")
+    banded = classes.select(F.explode("bands").alias("bucket"), "id")
     sizes = banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
-    shared = banded.join(sizes, "bucket")
+    shared = checkpoint(banded.join(sizes, "bucket"))  # most bands hold one document, so few sketches are moved
     lowest = percent / 100 - SLACK
-    few = shared.where(F.col("n") <= FULL_BAND).select("bucket", "id", "sketch").repartition("bucket").sortWithinPartitions("bucket")
+    few = shared.where(F.col("n") <= FULL_BAND).join(classes.select("id", "sketch"), "id")
+    few = few.select("bucket", "id", "sketch").repartition("bucket").sortWithinPartitions("bucket")
     alike = few.mapInArrow(_connect_similar(lowest), f"a {kind}, b {kind}")
     many = shared.where(F.col("n") > FULL_BAND).select(F.col("id").alias("a"), F.col("first").alias("b"))
     groups = checkpoint(connected_components(alike.unionByName(many)))

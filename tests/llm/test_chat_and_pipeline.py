@@ -55,6 +55,16 @@ def test_stages_keep_clean_documents_and_the_columns(spark, data_root):
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
 
 
+def test_one_document_of_a_pair_that_is_four_fifths_alike_stays(spark):
+    """Made-up texts: 100 shingles each, 90 of them shared, so a similarity of 90/110."""
+    import corpus_pipeline
+
+    words = [f"w{i}" for i in range(104)]
+    texts = [" ".join(words), " ".join([*words[:94], *(f"x{i}" for i in range(10))])]
+    docs = spark.createDataFrame([(5, texts[0]), (3, texts[1])], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()] == [3]
+
+
 def test_passages_are_cut_and_everything_else_stays(spark):
     """Made-up texts; some columns have names that the operators use for their own results."""
     import corpus_pipeline
