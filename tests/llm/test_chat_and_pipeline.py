@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tempfile
 
 from splitlens.llm import chat
 from splitlens.llm.components import connected_components
@@ -65,6 +66,25 @@ def test_one_document_of_a_pair_that_is_four_fifths_alike_stays(spark):
     assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()] == [3]
 
 
+def test_repeated_rows_and_missing_ids_pass_the_stages(spark, scratch):
+    """Made-up texts: a row that stands twice, an id on two texts, texts without an id, and leaks of one item."""
+    import corpus_pipeline
+
+    text = lambda name, n=60: " ".join(f"{name}{i}" for i in range(n))
+    leak = text("item", 20)
+    rows = [(1, text("a")), (1, text("a")), (2, text("b")), (2, text("c")), (None, text("d")), (None, text("e")), (None, text("e"))]
+    rows += [(None, text("b")), (2, f"{text('f')} {leak}"), (None, f"{text('g')} {leak}")]
+    folder = tempfile.mkdtemp(prefix="benchmark-", dir=scratch.removeprefix("file:"))
+    spark.createDataFrame([(0, leak)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    docs = spark.createDataFrame([(i, t, "en", "web") for i, t in rows], "doc_id long, text string, lang string, source string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, folder).checkpoint()
+    left = sorted((r.doc_id or 0, r.text) for r in docs.collect())
+    assert left == [(0, text("d")), (0, text("e")), (1, text("a")), (2, text("b")), (2, text("c"))]
+    packed = corpus_pipeline.STAGES[-1][1](spark, docs, folder)
+    assert packed.where("piece = 0").count() == 5
+
+
 def test_passages_are_cut_and_everything_else_stays(spark):
     """Made-up texts; some columns have names that the operators use for their own results."""
     import corpus_pipeline
