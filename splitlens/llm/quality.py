@@ -8,7 +8,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from splitlens.llm.storage import checkpoint
@@ -22,7 +22,8 @@ WINDOW = 8
 CENTRAL = 0.75
 #: Refinements of the central share; none can make the covariance determinant larger.
 STEPS = 2
-#: Groups of fewer documents share one estimate. If all of them together are fewer, none is rejected.
+#: Groups of fewer documents are judged by their language's estimate, and languages of fewer by that of
+#: all documents. A table of fewer says too little to reject any.
 SMALLEST_GROUP = 200
 #: Squared distance beyond which a document is rejected. It lies far above the 99.9% point of the
 #: normal case (18.5 in four dimensions), as real text has longer tails.
@@ -93,22 +94,22 @@ def quality_rules(documents: DataFrame, *, id_column: str = "doc_id") -> DataFra
 
     Fixed limits: under 20 words, or over 30% of the words in repeated windows. Of the rest, a
     document goes if its vector of statistics lies far from its language's and source's centre,
-    measured with a minimum-covariance-determinant estimate. A null text has no words and fails;
-    a null language or source is a group of its own.
+    measured with a minimum-covariance-determinant estimate. Where a source has few documents of a
+    language, the centre is that of the language, or else of all documents. A null text has no words
+    and fails; a null language or source is a group of its own.
     """
     group = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]
     renamed = documents.select(F.col(id_column).alias("_id"), *group, "text")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     counted = checkpoint(text_statistics(renamed, "_id", "lang", "source").withColumn("base_failed", failed))
 
-    sizes = counted.where(~F.col("base_failed")).groupBy("lang", "source").count()
-    own = F.col("count") >= SMALLEST_GROUP
-    groups = checkpoint(sizes.select("lang", "source", *(F.when(own, F.col(c)).otherwise("").alias(f"_{c}") for c in ("lang", "source")), (~own).alias("_pooled")))
-    keys = ["_pooled", "_lang", "_source"]
+    groups = _estimates_of_groups(counted.where(~F.col("base_failed")).groupBy("lang", "source").count())
+    keys = ["_judge"]
     per_word = 1 / F.greatest(F.col("n_words"), F.lit(1))
     vector = (F.log1p("n_words"), F.col("word_chars") * per_word, F.log1p(10 * F.col("n_symbols") * per_word), F.col("n_repeat_words") * per_word)
     placed = _with_group_values(counted, groups, ["lang", "source"], "left").withColumns({f"_v{i}": v.cast("double") for i, v in enumerate(vector)})
-    estimates = _central_estimates(placed.where(~F.col("base_failed")), keys)
+    entered = placed.where(~F.col("base_failed")).select(F.explode("_enters").alias("_judge"), *(f"_v{i}" for i in _N))
+    estimates = _central_estimates(entered, keys)
     judged = _with_group_values(placed, estimates, keys, "left").withColumn("distance", _distance())
     return judged.select(
         F.col("_id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
@@ -117,6 +118,25 @@ def quality_rules(documents: DataFrame, *, id_column: str = "doc_id") -> DataFra
     )
 
 
+def _estimates_of_groups(sizes: DataFrame) -> DataFrame:
+    """Per language and source, the estimate that judges its documents, `_judge`, and all that they enter, `_enters`.
+
+    Estimates of languages and of all documents are made only if a small group needs them.
+    """
+    language = Window.partitionBy("lang")
+    sized = checkpoint(sizes.withColumns({"_all": F.sum("count").over(language), "_least": F.min("count").over(language)}))
+    nothing = F.lit("")
+    own, of_language, of_all = (
+        F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"))
+        for level, lang, source in ((0, F.col("lang"), F.col("source")), (1, F.col("lang"), nothing), (2, nothing, nothing))
+    )
+    large, known = F.col("count") >= SMALLEST_GROUP, F.col("_all") >= SMALLEST_GROUP
+    rare = not sized.where(~known).isEmpty()
+    enters = F.array(F.when(large, own), F.when(known & (F.col("_least") < SMALLEST_GROUP), of_language), F.when(F.lit(rare), of_all))
+    judge = F.when(large, own).when(known, of_language).otherwise(of_all)
+    return checkpoint(sized.select("lang", "source", judge.alias("_judge"), F.array_compact(enters).alias("_enters")))
+
+
 def _central_estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per group, the centre and the Cholesky factor of the covariance of its most central documents.
 

@@ -118,6 +118,18 @@ def test_quality_rejects_outliers_and_keeps_the_rest(spark):
     assert not kept & {i for i in range(400, 420)}
 
 
+def test_small_sources_are_judged_by_their_language_and_rare_languages_by_all(spark):
+    """Made-up texts: one language has very long words, and junk stands in small sources."""
+    pick = random.Random(4)
+    text = lambda low, high: " ".join("w" * pick.randint(low, high) for _ in range(pick.randint(40, 200)))
+    junk = lambda: " ".join(pick.choice(["#$", "&&", "abc"]) for _ in range(100))
+    rows = [(text(3, 8), "en", f"site{i % 8}") for i in range(1200)] + [(text(50, 70), "th", f"site{i % 2}") for i in range(210)]
+    rows += [(junk(), "en", "forum") for _ in range(5)] + [(junk(), "xx", "forum") for _ in range(5)]
+    table = spark.createDataFrame([(i, f"{t} {i}", *group) for i, (t, *group) in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    kept = {i for i, row in _by_id(quality.quality_rules(table)).items() if row.kept or row.base_failed}
+    assert kept == set(range(1410))
+
+
 def test_near_duplicates_equal_comparing_all_pairs(documents):
     sets = []
     for text in TEXTS:
