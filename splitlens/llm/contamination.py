@@ -5,7 +5,9 @@
    as single words of an item may all be common. A randomised singular value decomposition over
    all passages gives a small latent space: each task adds up its share of the sketch, and only the
    sum, one row per pair of words in the benchmark, reaches the driver.
-3. Passages that are close to a piece of an item by cosine in that space are candidates.
+3. Passages that are close to a piece of an item by cosine in that space are candidates. The more
+   items share the space, the more copies fall out of it, so passages that have a few words in a row
+   from an item are candidates as well: no whole copy is missed, however large the benchmark.
 4. A candidate counts if the longest common subsequence with the item covers most of the item, or
    half of it together with its answer. So reordered, cut and padded copies are found too.
 """
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from splitlens.llm.storage import checkpoint
-from splitlens.llm.words import NOT_ALPHANUMERIC, small_batches, utf8, word_hashes
+from splitlens.llm.words import NOT_ALPHANUMERIC, small_batches, utf8, windows, word_hashes
 
 #: Words between the starts of two passages; a passage is twice as long.
 STEP = 32
@@ -31,8 +33,10 @@ LATENT, SPARE = 64, 8
 CLOSE, HEAVY = 0.2, 0.3
 #: Least share of an item's words in order: alone, and where the answer is there as well.
 COPIED, PARAPHRASED, ANSWERED = 0.7, 0.5, 0.7
-#: Items of fewer words say too little to be recognised.
+#: Items of fewer words are say too little to be recognised.
 SHORTEST_ITEM = 8
+#: Words in a row that make a passage a candidate. Of runs that more than so many items share, only an item's rarest count.
+RUN, MOST_SHARING = 4, 50
 #: The items are sent to every task, so there may be only so many words of them in one call.
 MOST_BENCHMARK_WORDS = 5_000_000
 
@@ -65,6 +69,30 @@ class Benchmark:
         return out
 
 
+def _index_runs(items: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted fingerprints of runs of RUN words, and the item of each."""
+    prints = [np.unique(windows(item.astype(np.uint64), RUN)) for item in items]
+    runs, owner = np.concatenate(prints), np.repeat(np.arange(len(items)), [len(p) for p in prints])
+    _, at, count = np.unique(runs, return_inverse=True, return_counts=True)
+    least = np.full(len(items), len(items))
+    np.minimum.at(least, owner, count[at])
+    used = (count[at] <= MOST_SHARING) | (count[at] == least[owner])
+    order = np.argsort(runs[used], kind="stable")
+    return runs[used][order], owner[used][order]
+
+
+def _runs_found(words: np.ndarray, runs: np.ndarray, owner: np.ndarray) -> set[tuple[int, int]]:
+    """Steps in which a run of an item starts, with the item."""
+    stream = words.ravel()
+    known = np.convolve(stream > 0, np.ones(RUN, int), "valid") == RUN
+    place = np.flatnonzero(known)
+    prints = windows(stream.astype(np.uint64), RUN)[place]
+    first, last = np.searchsorted(runs, prints), np.searchsorted(runs, prints, "right")
+    count = last - first
+    at = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
+    return set(zip(np.repeat(place // STEP, count).tolist(), owner[at].tolist(), strict=True))
+
+
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left.astype(np.int64) << 32 | right.astype(np.int64)
 
@@ -221,31 +249,34 @@ def _search(benchmark, weights, space):
         owner = np.array([i for i, _ in pieces])
         goals = _unit(np.stack([latent[p].sum(0) for _, p in pieces]))
         heavy = HEAVY * np.array([energy[p].sum() for _, p in pieces])
+        runs, holder = _index_runs(known.items)
         for batch in small_streams(batches):
             words, numbers, document = _streams(batch, known)
             weight = energy[numbers].sum(1)
             follows = np.r_[document[1:] == document[:-1], False][: len(document)]
             weight[:-1] += np.where(follows[:-1], weight[1:], 0)
             likely = np.flatnonzero(weight >= heavy.min())
-            best: dict[tuple[int, int], tuple] = {}
+            candidates = _runs_found(words, runs, holder)
             for some in np.array_split(likely, len(likely) // 1024 + 1):
                 vectors = latent[numbers[some]].sum(1)
                 more = follows[some]
                 vectors[more] += latent[numbers[some[more] + 1]].sum(1)
                 close = (_unit(vectors) @ goals.T >= CLOSE) & (weight[some][:, None] >= heavy)
-                for at, piece in zip(*np.nonzero(close), strict=True):
-                    step, item = int(some[at]), int(owner[piece])
-                    row = int(document[step])
-                    around = -(-len(known.items[item]) // STEP)
-                    first = max(step - around, int(np.searchsorted(document, row)))
-                    last = min(step + 1 + around, int(np.searchsorted(document, row, "right")) - 1)
-                    text = tightest(known.items[item], words[first : last + 1].ravel())
-                    copied = common_subsequence(known.items[item], text) / len(known.items[item])
-                    if copied >= PARAPHRASED and copied > best.get((row, item), (0,))[0]:
-                        answered = common_subsequence(known.answers[item], text) / len(known.answers[item])
-                        if copied >= COPIED or answered >= ANSWERED:
-                            start = (step - int(np.searchsorted(document, row))) * STEP
-                            best[row, item] = (copied, answered, start)
+                at, piece = np.nonzero(close)
+                candidates.update(zip(some[at].tolist(), owner[piece].tolist(), strict=True))
+            best: dict[tuple[int, int], tuple] = {}
+            for step, item in sorted(candidates):
+                row = int(document[step])
+                around = -(-len(known.items[item]) // STEP)
+                first = max(step - around, int(np.searchsorted(document, row)))
+                last = min(step + 1 + around, int(np.searchsorted(document, row, "right")) - 1)
+                text = tightest(known.items[item], words[first : last + 1].ravel())
+                copied = common_subsequence(known.items[item], text) / len(known.items[item])
+                if copied >= PARAPHRASED and copied > best.get((row, item), (0,))[0]:
+                    answered = common_subsequence(known.answers[item], text) / len(known.answers[item])
+                    if copied >= COPIED or answered >= ANSWERED:
+                        start = (step - int(np.searchsorted(document, row))) * STEP
+                        best[row, item] = (copied, answered, start)
             rows = pa.array([row for row, _ in best], pa.int64())
             shares = np.array(list(best.values()), float).reshape(-1, 3)
             yield pa.record_batch(

@@ -226,6 +226,17 @@ def test_benchmark_items_are_found_whole_and_paraphrased_and_nowhere_else(spark)
     assert contamination.benchmark_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_whole_copies_are_found_whatever_the_latent_space_holds(spark, monkeypatch):
+    """Made-up texts of few words. No passage is close enough here, as happens to some with many items."""
+    monkeypatch.setattr(contamination, "latent_space", lambda sketch: np.zeros((len(sketch), contamination.LATENT), np.float32))
+    pick = random.Random(6)
+    body = lambda n: " ".join(f"w{pick.randint(0, 300)}" for _ in range(n))
+    items = [(i, body(38)) for i in range(50)]
+    documents = spark.createDataFrame([(i, f"{body(pick.randint(0, 90))} {t} {body(50)}") for i, t in items], "doc_id long, text string")
+    found = contamination.benchmark_leaks(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(50)]
+
+
 def test_empty_tables_give_empty_results(documents, tokenizer_path):
     none = documents.limit(0)
     results = [tokens.token_counts(none, tokenizer_path), packing.pack_documents(none, tokenizer_path), quality.quality_rules(none), near_duplicates.near_duplicates(none)]
