@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,8 @@ COPIED, PARAPHRASED, ANSWERED = 0.7, 0.5, 0.7
 SHORTEST_ITEM = 8
 #: Words in a row that make a passage a candidate. Of runs that more than so many items share, only an item's rarest count.
 RUN, MOST_SHARING = 4, 50
-#: The items are sent to every task, so there may be only so many words of them in one call.
-MOST_BENCHMARK_WORDS = 5_000_000
+#: Items are sent to every task and their word pairs to the driver, so larger benchmarks are searched in parts.
+MOST_CHARACTERS = 2_000_000
 
 
 @dataclass
@@ -106,9 +107,6 @@ def read_benchmark(benchmark: DataFrame) -> Benchmark | None:
     """Items with enough words. Without an `answer` column, the last quarter of an item is its answer."""
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     read = benchmark.select("item_id", F.col("text").cast("string").alias("text"), answer.alias("answer")).where("text is not null")
-    size = read.agg(F.sum(F.length("text"))).first()[0] or 0
-    if size > 8 * MOST_BENCHMARK_WORDS:
-        raise ValueError(f"the benchmark has {size} characters; check it in parts")
     rows = read.toArrow().combine_chunks()
     if not len(rows):
         return None
@@ -299,6 +297,16 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, *, id_column: st
     texts and items are skipped, and so are items of fewer than SHORTEST_ITEM words. Repeated
     documents and items are reported each.
     """
+    size = benchmark.agg(F.sum(F.length(F.col("text").cast("string")))).first()[0] or 0
+    parts = 1 + size // MOST_CHARACTERS
+    if parts == 1:
+        return _leaks(documents, benchmark, id_column)
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    return reduce(DataFrame.unionByName, (checkpoint(_leaks(documents, benchmark.where(part == k), id_column)) for k in range(parts)))
+
+
+def _leaks(documents: DataFrame, benchmark: DataFrame, id_column: str) -> DataFrame:
+    """The leaks of a benchmark, or a part of one, that is small enough to be sent to every task."""
     spark = documents.sparkSession
     kind = documents.select(id_column).schema[0].dataType.simpleString()
     item_kind = benchmark.select("item_id").schema[0].dataType.simpleString()

@@ -226,6 +226,15 @@ def test_benchmark_items_are_found_whole_and_paraphrased_and_nowhere_else(spark)
     assert contamination.benchmark_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+def test_a_large_benchmark_is_searched_in_parts(spark, monkeypatch):
+    """Made-up items, each in one document."""
+    monkeypatch.setattr(contamination, "MOST_CHARACTERS", 500)
+    items = [(i, " ".join(f"w{i}x{k}" for k in range(12))) for i in range(20)]
+    documents = spark.createDataFrame([(i, f"before {t} after") for i, t in items], "doc_id long, text string")
+    found = contamination.benchmark_leaks(documents, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(20)]
+
+
 def test_whole_copies_are_found_whatever_the_latent_space_holds(spark, monkeypatch):
     """Made-up texts of few words. No passage is close enough here, as happens to some with many items."""
     monkeypatch.setattr(contamination, "latent_space", lambda sketch: np.zeros((len(sketch), contamination.LATENT), np.float32))
