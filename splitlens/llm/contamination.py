@@ -14,12 +14,14 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ LATENT, SPARE = 64, 8
 CLOSE, HEAVY = 0.2, 0.3
 #: Least share of an item's words in order: alone, and where the answer is there as well.
 COPIED, PARAPHRASED, ANSWERED = 0.7, 0.5, 0.7
-#: Items of fewer words are say too little to be recognised.
+#: Items of fewer words are too short to recognise altered: all their words and the answer must follow each other.
 SHORTEST_ITEM = 8
 #: Words in a row that make a passage a candidate. Of runs that more than so many items share, only an item's rarest count.
 RUN, MOST_SHARING = 4, 50
@@ -51,6 +53,7 @@ class Benchmark:
     ids: list
     items: list[np.ndarray]
     answers: list[np.ndarray]
+    exact: list[bool]
 
     def number(self, hashes: np.ndarray) -> np.ndarray:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
@@ -104,19 +107,27 @@ def _words(column: pa.Array) -> list[np.ndarray]:
 
 
 def read_benchmark(benchmark: DataFrame) -> Benchmark | None:
-    """Items with enough words. Without an `answer` column, the last quarter of an item is its answer."""
+    """Items with enough words. Without an `answer` column, the last quarter of an item is its answer.
+
+    A short item is taken together with its answer.
+    """
     answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit(None).cast("string")
     read = benchmark.select("item_id", F.col("text").cast("string").alias("text"), answer.alias("answer")).where("text is not null")
     rows = read.toArrow().combine_chunks()
     if not len(rows):
         return None
     items = _words(rows["text"].combine_chunks())
-    answers = [a if len(a) else t[-max(3, len(t) // 4) :] for a, t in zip(_words(rows["answer"].combine_chunks()), items, strict=True)]
-    long = [i for i, words in enumerate(items) if len(words) >= SHORTEST_ITEM]
+    answers = _words(rows["answer"].combine_chunks())
+    exact = [len(words) < SHORTEST_ITEM for words in items]
+    items = [np.concatenate([t, a]) if short else t for t, a, short in zip(items, answers, exact, strict=True)]
+    answers = [a if len(a) else t[-max(3, len(t) // 4) :] for a, t in zip(answers, items, strict=True)]
+    long = [i for i, words in enumerate(items) if len(words) >= RUN]
+    if len(long) < len(items):
+        warnings.warn(f"{len(items) - len(long)} benchmark items are not searched: with their answers they have under {RUN} words", stacklevel=2)
     if not long:
         return None
     vocabulary = np.unique(np.concatenate([items[i] for i in long] + [answers[i] for i in long]))
-    found = Benchmark(vocabulary, np.empty(0, np.int64), [rows["item_id"][i].as_py() for i in long], [], [])
+    found = Benchmark(vocabulary, np.empty(0, np.int64), [rows["item_id"][i].as_py() for i in long], [], [], [exact[i] for i in long])
     found.items = [found.number(items[i]) for i in long]
     found.pairs = np.unique(np.concatenate([_pair_keys(t[:-1], t[1:]) for t in found.items]))
     found.answers = [found.number(answers[i]) for i in long]
@@ -137,6 +148,11 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def holds(item: np.ndarray, text: np.ndarray) -> bool:
+    """Whether all words of the item follow each other in the text."""
+    return len(text) >= len(item) and bool((sliding_window_view(text, len(item)) == item).all(1).any())
+
+
 def tightest(item: np.ndarray, text: np.ndarray) -> np.ndarray:
     """The stretch of the text, half as long again as the item, that has most words of the item."""
     size = len(item) + len(item) // 2
@@ -268,7 +284,10 @@ def _search(benchmark, weights, space):
                 around = -(-len(known.items[item]) // STEP)
                 first = max(step - around, int(np.searchsorted(document, row)))
                 last = min(step + 1 + around, int(np.searchsorted(document, row, "right")) - 1)
-                text = tightest(known.items[item], words[first : last + 1].ravel())
+                text = words[first : last + 1].ravel()
+                if known.exact[item] and not holds(known.items[item], text):
+                    continue
+                text = text if known.exact[item] else tightest(known.items[item], text)
                 copied = common_subsequence(known.items[item], text) / len(known.items[item])
                 if copied >= PARAPHRASED and copied > best.get((row, item), (0,))[0]:
                     answered = common_subsequence(known.answers[item], text) / len(known.answers[item])
@@ -294,8 +313,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, *, id_column: st
 
     `near_word` is about where the item stands, `overlap` the share of the item's words found there
     in order, `answer_overlap` the same for its answer. Clean documents have no row. Null and empty
-    texts and items are skipped, and so are items of fewer than SHORTEST_ITEM words. Repeated
-    documents and items are reported each.
+    texts and items are skipped. Of an item under SHORTEST_ITEM words, only exact copies with the
+    answer count; a warning tells how many are too short even for that. Repeated documents and items
+    are reported each.
     """
     size = benchmark.agg(F.sum(F.length(F.col("text").cast("string")))).first()[0] or 0
     parts = 1 + size // MOST_CHARACTERS

@@ -246,6 +246,16 @@ def test_whole_copies_are_found_whatever_the_latent_space_holds(spark, monkeypat
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(50)]
 
 
+def test_short_items_are_found_with_their_answer_only(spark):
+    """Made-up questions. The last one is too short to be searched."""
+    items = [(0, "Which planet is largest?", "Jupiter"), (1, "Name a noble gas", None), (2, "Why?", None)]
+    texts = ["so: which planet is largest? Jupiter.", "which planet is largest? Nobody knows", "please name a noble gas now", "a gas noble name", "why?"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    with pytest.warns(UserWarning, match="1 benchmark items"):
+        found = contamination.benchmark_leaks(documents, spark.createDataFrame(items, "item_id long, text string, answer string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (2, 1)]
+
+
 def test_empty_tables_give_empty_results(documents, tokenizer_path):
     none = documents.limit(0)
     results = [tokens.token_counts(none, tokenizer_path), packing.pack_documents(none, tokenizer_path), quality.quality_rules(none), near_duplicates.near_duplicates(none)]
