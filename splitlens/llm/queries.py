@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitlens.llm import contamination, languages, licenses, packing, quality, repeats, tokens, toxicity
+from splitlens.llm import alignment, contamination, languages, licenses, packing, quality, repeats, tokens, toxicity
 from splitlens.llm import near_duplicates as near_duplicates_
 
 
@@ -15,9 +15,9 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
-def _tokenizer() -> str:
-    """The lower-casing word tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def _tokenizer(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer, by default the lower-casing word tokenizer, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +76,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = _remainder(3) == 1
     model = toxicity.train_toxicity(documents, labels.where(~held_out))
     return toxicity.score_toxicity(documents, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer overlap in every document, to carry labels or weights over."""
+    return alignment.align_tokenizers(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
