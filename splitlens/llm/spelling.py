@@ -4,11 +4,11 @@ Near words are found through an index of variable-length grams:
 
 1. The gram dictionary is pruned by frequency. A gram that many words have is lengthened until few
    have it, so lists stay short however large the vocabulary grows.
-2. A word has one gram for each place: the shortest that is rare enough, or as long as half the word.
+2. A word has one gram for each place: the shortest that is rare enough, or almost half the word.
    Where a gram ends depends on its own characters only, so an edit changes just the grams over it.
-3. The most grams that lie over one place bound what an edit can change. All others are shared by the
-   near word. So two of a word's rarest grams, that many and two more, stand in both words: lists are
-   merged two grams at a time, and what stands in both is verified by edit distance.
+3. That bounds for every word which grams an edit can affect. What it leaves alone is one of three sets
+   of grams. The lists of a set's grams are merged into one by indexing words by the whole set, and words
+   in one list are verified by edit distance.
 
 Only words of one length, or of two that follow each other, are indexed together.
 """
@@ -18,7 +18,6 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import combinations
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -66,35 +65,34 @@ def word_counts(documents: DataFrame, *, shortest: int = 7, least: int = 2) -> D
     return counted.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
 
 
-def decompose(word: str, length: int, lengthened: dict[str, int]) -> list[str]:
-    """The variable grams of a word among words of `length` and `length + 1` code points, one for each place."""
-    widest = (length - 1) // 2
-    grams = []
-    for at in range(len(word) - widest + 1):
-        size = min(SHORTEST, widest)
-        while size < widest and word[at : at + size] in lengthened:
+def decompose(word: str, widest: int, lengthened: dict[str, int]) -> Iterator[tuple[int, str]]:
+    """The variable grams of a word with their places: each the shortest that is rare, or `widest` code points."""
+    for at in range(len(word) - SHORTEST + 1):
+        size = SHORTEST
+        while size < widest and at + size < len(word) and word[at : at + size] in lengthened:
             size += 1
-        grams.append(word[at : at + size])
-    return grams
-
-
-def most_affected(grams: list[str]) -> int:
-    """The most grams that one edit can change: those that lie over one place."""
-    over = Counter(at + i for at, gram in enumerate(grams) for i in range(len(gram)))
-    return max(over.values())
+        yield at, word[at : at + size]
 
 
 def index_keys(word: str, length: int, lengthened: dict[str, int]) -> Iterator[str]:
-    """Pairs of grams of which at least one is also a key of every word that is one edit away.
+    """Three sets of grams. Any word that is one edit away has one of them too.
 
-    Where a word repeats its grams, so few different ones may be left that single grams are keys too.
+    `length` is that of the shorter word of a pair. With grams of under half that length, an edit is
+    bound to leave alone all grams of the front part, all of the back part, or those at both ends.
     """
-    grams = decompose(word, length, lengthened)
-    affected = most_affected(grams)
-    rarest = sorted(set(grams), key=lambda g: (lengthened.get(g, 0), g))
-    yield from (f"{length} {a} {b}" for a, b in combinations(rarest[: affected + 2], 2))
-    if len(rarest) - affected < 2:
-        yield from (f"{length} {a}" for a in rarest)
+    widest = (length - 1) // 2
+    rest = length - widest
+    front, back, ends = [], [], []
+    for at, gram in decompose(word, widest, lengthened):
+        stop, left = at + len(gram), len(word) - at
+        if stop <= rest:
+            front.append(gram)
+        if left <= rest:
+            back.append(gram)
+        if stop <= widest or left <= widest:
+            ends.append(gram)
+    for part, grams in (("<", front), (">", back), ("-", ends)):
+        yield f"{length}{part}{' '.join(grams)}"
 
 
 def _lengthened_grams(words: DataFrame) -> dict[str, int]:
