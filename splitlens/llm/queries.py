@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from splitlens.llm import alignment, contamination, languages, licenses, packing, quality, repeats, tokens, toxicity
+from splitlens.llm import alignment, byte_repeats, contamination, languages, licenses, packing, quality, repeats, tokens, toxicity
 from splitlens.llm import near_duplicates as near_duplicates_
 
 
@@ -81,3 +81,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of a byte-level and a sentencepiece tokenizer overlap in every document, to carry labels or weights over."""
     return alignment.align_tokenizers(_documents(spark, folder), _tokenizer("byte_bpe_50k.json"), _tokenizer("piece_bpe_32k.model"))
+
+
+def earlier_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the byte strings that an earlier one has, as counts and a digest of what is left."""
+    cut = byte_repeats.cut_earlier_bytes(_documents(spark, folder))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
