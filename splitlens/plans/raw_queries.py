@@ -19,9 +19,14 @@ from splitlens.operators import (
     frequentist,
     funnel,
     interactions,
+    lift_drivers,
+    matching,
     monitoring,
     ratio,
+    reconciliation,
     revenue_impact,
+    revenue_intervals,
+    survival,
     usage_adjustment,
 )
 from splitlens.operators import quasi_experiment as quasi
@@ -264,3 +269,32 @@ def booking_source_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booked recurring revenue per month and the traffic source that last brought the person."""
     src = _sources(spark, data_dir)
     return attribution.booking_source_attribution(src.finance_events, src.web_hits, src.id_links)
+
+
+def churn_comparison(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Whether customers won by a treatment stay longer: survival by month since booking, against control."""
+    src = _sources(spark, data_dir)
+    return survival.churn_comparison(_stages(src), src.subscriptions, as_of)
+
+
+def booking_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which readout figure counts each booked amount, or how far its person got instead."""
+    src = _sources(spark, data_dir)
+    return reconciliation.booking_reconciliation(src.finance_events, funnel.base_experiment_table(src))
+
+
+def lift_driver_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The segments that explain a topline move: where a treatment works differently than for everyone else."""
+    return lift_drivers.lift_driver_segments(lift_drivers.with_attributes(_stages(_sources(spark, data_dir))))
+
+
+def matched_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Effect of changes shipped without randomisation, against untreated persons weighted to resemble the treated."""
+    src = _sources(spark, data_dir)
+    plans = readers.read_table(spark, data_dir, "experiment_plans")
+    return matching.matched_comparison(lift_drivers.with_attributes(_stages(src)), src.usage_events, plans)
+
+
+def revenue_lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue effect of each treatment with intervals that hold up when a few large bookings dominate."""
+    return revenue_intervals.revenue_lift_intervals(curated_outcomes(spark, data_dir))

@@ -68,6 +68,7 @@ QUERY_FILES = {
     "usage_adjusted_report": "usage_adjusted_report",
     "experiment_interactions": "experiment_interactions",
     "booking_source_attribution": "booking_source_attribution",
+    "booking_reconciliation": "booking_reconciliation",
 }
 
 
