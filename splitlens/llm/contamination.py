@@ -148,19 +148,36 @@ def common_subsequence(item: np.ndarray, text: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def unsearched_items(benchmark: DataFrame) -> DataFrame:
+    """The benchmark's items that `benchmark_leaks` cannot look for, as they have too few words with their answers."""
+    answer = F.col("answer").cast("string") if "answer" in benchmark.columns else F.lit("")
+    text = F.concat_ws(" ", F.col("text").cast("string"), answer)
+    words = F.filter(F.split(text, r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), lambda w: w != "")
+    return benchmark.where(F.size(words) < RUN)
+
+
 def holds(item: np.ndarray, text: np.ndarray) -> bool:
     """Whether all words of the item follow each other in the text."""
     return len(text) >= len(item) and bool((sliding_window_view(text, len(item)) == item).all(1).any())
 
 
-def tightest(item: np.ndarray, text: np.ndarray) -> np.ndarray:
-    """The stretch of the text, half as long again as the item, that has most words of the item."""
+def best_stretch(item: np.ndarray, text: np.ndarray) -> tuple[int, np.ndarray]:
+    """The stretch of the text, half as long again as the item, that has most of it in order, and how many words.
+
+    Stretches start every quarter of the item, so any whole copy lies within one. Those with too few
+    words of the item in any order are passed over.
+    """
     size = len(item) + len(item) // 2
     if len(text) <= size:
-        return text
+        return common_subsequence(item, text), text
     sums = np.r_[0, np.cumsum(np.isin(text, item) & (text > 0))]
-    at = int((sums[size:] - sums[:-size]).argmax())
-    return text[at : at + size]
+    starts = np.r_[np.arange(0, len(text) - size, max(1, len(item) // 4)), (sums[size:] - sums[:-size]).argmax(), len(text) - size]
+    shared = sums[starts + size] - sums[starts]
+    best, at = 0, 0
+    for start in starts[np.argsort(-shared, kind="stable")][: int((shared > PARAPHRASED * len(item)).sum())].tolist():
+        if best < sums[start + size] - sums[start] and (found := common_subsequence(item, text[start : start + size])) > best:
+            best, at = found, start
+    return best, text[at : at + size]
 
 
 def _streams(batch: pa.RecordBatch, known: Benchmark) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -287,8 +304,8 @@ def _search(benchmark, weights, space):
                 text = words[first : last + 1].ravel()
                 if known.exact[item] and not holds(known.items[item], text):
                     continue
-                text = text if known.exact[item] else tightest(known.items[item], text)
-                copied = common_subsequence(known.items[item], text) / len(known.items[item])
+                words_found, text = best_stretch(known.items[item], text)
+                copied = words_found / len(known.items[item])
                 if copied >= PARAPHRASED and copied > best.get((row, item), (0,))[0]:
                     answered = common_subsequence(known.answers[item], text) / len(known.answers[item])
                     if copied >= COPIED or answered >= ANSWERED:
@@ -314,7 +331,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, *, id_column: st
     `near_word` is about where the item stands, `overlap` the share of the item's words found there
     in order, `answer_overlap` the same for its answer. Clean documents have no row. Null and empty
     texts and items are skipped. Of an item under SHORTEST_ITEM words, only exact copies with the
-    answer count; a warning tells how many are too short even for that. Repeated documents and items
+    answer count; a warning tells how many are too short even for that, and `unsearched_items` which. Repeated documents and items
     are reported each.
     """
     size = benchmark.agg(F.sum(F.length(F.col("text").cast("string")))).first()[0] or 0

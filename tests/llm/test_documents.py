@@ -246,13 +246,39 @@ def test_whole_copies_are_found_whatever_the_latent_space_holds(spark, monkeypat
     assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(50)]
 
 
+@pytest.mark.parametrize("latent", [True, False])
+def test_copies_with_every_fourth_word_replaced_need_the_latent_search(spark, monkeypatch, latent):
+    """Made-up items, of which no four words in a row are left."""
+    if not latent:
+        monkeypatch.setattr(contamination, "latent_space", lambda sketch: np.zeros((len(sketch), contamination.LATENT), np.float32))
+    pick = random.Random(16)
+    body = lambda n: [f"w{pick.randint(0, 3000)}" for _ in range(n)]
+    items = [body(40) for _ in range(200)]
+    altered = [[w if k % 4 else "other" for k, w in enumerate(item)] for item in items]
+    texts = [" ".join(body(pick.randint(0, 90)) + item + body(50)) for item in altered] + [" ".join(body(300)) for _ in range(200)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in contamination.benchmark_leaks(documents, benchmark).collect()}
+    assert all(i == j for i, j in found)
+    assert len(found) >= 180 if latent else not found
+
+
+def test_a_copy_is_found_where_its_common_words_also_stand_elsewhere():
+    """Made-up word numbers: before the copy, a longer stretch repeats the item's words in another order."""
+    item = np.arange(1, 39)
+    text = np.r_[np.tile(item[::-1], 2), np.zeros(10, int), item, np.zeros(60, int)]
+    assert contamination.best_stretch(item, text)[0] == 38
+
+
 def test_short_items_are_found_with_their_answer_only(spark):
     """Made-up questions. The last one is too short to be searched."""
     items = [(0, "Which planet is largest?", "Jupiter"), (1, "Name a noble gas", None), (2, "Why?", None)]
     texts = ["so: which planet is largest? Jupiter.", "which planet is largest? Nobody knows", "please name a noble gas now", "a gas noble name", "why?"]
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string, answer string")
     with pytest.warns(UserWarning, match="1 benchmark items"):
-        found = contamination.benchmark_leaks(documents, spark.createDataFrame(items, "item_id long, text string, answer string")).collect()
+        found = contamination.benchmark_leaks(documents, benchmark).collect()
+    assert [r.item_id for r in contamination.unsearched_items(benchmark).collect()] == [2]
     assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 0), (2, 1)]
 
 
