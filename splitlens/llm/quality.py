@@ -8,7 +8,7 @@ from __future__ import annotations
 from functools import reduce
 from operator import add
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from splitlens.llm.storage import checkpoint
@@ -22,9 +22,11 @@ WINDOW = 8
 CENTRAL = 0.75
 #: Refinements of the central share; none can make the covariance determinant larger.
 STEPS = 2
-#: Groups of fewer documents are judged by their language's estimate, and languages of fewer by that of
-#: all documents. A table of fewer says too little to reject any.
-SMALLEST_GROUP = 200
+#: A group's estimate is blended with its language's, and that with the estimate of all documents, as if so
+#: many documents of the wider group belonged to it. So its own documents count the more, the more there are.
+BORROWED = 1000
+#: The fewer documents a table has, the less is known of their spread: the least variances grow by this over their number.
+UNCERTAIN = 200
 #: Squared distance beyond which a document is rejected. It lies far above the 99.9% point of the
 #: normal case (18.5 in four dimensions), as real text has longer tails.
 FARTHEST = 60.0
@@ -94,23 +96,24 @@ def quality_rules(documents: DataFrame, *, id_column: str = "doc_id") -> DataFra
 
     Fixed limits: under 20 words, or over 30% of the words in repeated windows. Of the rest, a
     document goes if its vector of statistics lies far from its language's and source's centre,
-    measured with a minimum-covariance-determinant estimate. Where a source has few documents of a
-    language, the centre is that of the language, or else of all documents. A null text has no words
-    and fails; a null language or source is a group of its own.
+    measured with a minimum-covariance-determinant estimate. The fewer documents a source has of a
+    language, the more its estimate follows that of the language and of all documents; no number of
+    documents changes the rule. A null text has no words and fails; a null language or source is a
+    group of its own.
     """
     group = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")]
     renamed = documents.select(F.col(id_column).alias("_id"), *group, "text")
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     counted = checkpoint(text_statistics(renamed, "_id", "lang", "source").withColumn("base_failed", failed))
 
-    groups = _estimates_of_groups(counted.where(~F.col("base_failed")).groupBy("lang", "source").count())
-    keys = ["_judge"]
     per_word = 1 / F.greatest(F.col("n_words"), F.lit(1))
     vector = (F.log1p("n_words"), F.col("word_chars") * per_word, F.log1p(10 * F.col("n_symbols") * per_word), F.col("n_repeat_words") * per_word)
-    placed = _with_group_values(counted, groups, ["lang", "source"], "left").withColumns({f"_v{i}": v.cast("double") for i, v in enumerate(vector)})
-    entered = placed.where(~F.col("base_failed")).select(F.explode("_enters").alias("_judge"), *(f"_v{i}" for i in _N))
-    estimates = _central_estimates(entered, keys)
-    judged = _with_group_values(placed, estimates, keys, "left").withColumn("distance", _distance())
+    placed = counted.withColumns({f"_v{i}": v.cast("double") for i, v in enumerate(vector)})
+    levels = ((0, F.col("lang"), F.col("source")), (1, F.col("lang"), F.lit("")), (2, F.lit(""), F.lit("")))
+    enters = F.array(*(F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source")) for level, lang, source in levels))
+    entered = placed.where(~F.col("base_failed")).select(F.inline(enters), *(f"_v{i}" for i in _N))
+    estimates = _factor(_blend(_central_moments(entered, ["level", "lang", "source"])), ["lang", "source"])
+    judged = _with_group_values(placed, estimates, ["lang", "source"], "left").withColumn("distance", _distance())
     return judged.select(
         F.col("_id").alias(id_column), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         (~F.col("base_failed") & F.coalesce(F.col("distance") <= FARTHEST, F.lit(True))).alias("kept"),
@@ -118,44 +121,48 @@ def quality_rules(documents: DataFrame, *, id_column: str = "doc_id") -> DataFra
     )
 
 
-def _estimates_of_groups(sizes: DataFrame) -> DataFrame:
-    """Per language and source, the estimate that judges its documents, `_judge`, and all that they enter, `_enters`.
-
-    Estimates of languages and of all documents are made only if a small group needs them.
-    """
-    language = Window.partitionBy("lang")
-    sized = checkpoint(sizes.withColumns({"_all": F.sum("count").over(language), "_least": F.min("count").over(language)}))
-    nothing = F.lit("")
-    own, of_language, of_all = (
-        F.struct(F.lit(level).alias("level"), lang.alias("lang"), source.alias("source"))
-        for level, lang, source in ((0, F.col("lang"), F.col("source")), (1, F.col("lang"), nothing), (2, nothing, nothing))
-    )
-    large, known = F.col("count") >= SMALLEST_GROUP, F.col("_all") >= SMALLEST_GROUP
-    rare = not sized.where(~known).isEmpty()
-    enters = F.array(F.when(large, own), F.when(known & (F.col("_least") < SMALLEST_GROUP), of_language), F.when(F.lit(rare), of_all))
-    judge = F.when(large, own).when(known, of_language).otherwise(of_all)
-    return checkpoint(sized.select("lang", "source", judge.alias("_judge"), F.array_compact(enters).alias("_enters")))
-
-
-def _central_estimates(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group, the centre and the Cholesky factor of the covariance of its most central documents.
+def _central_moments(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group, the centre and covariance of its most central documents, and their number.
 
     The first central share is the one nearest to the medians; each refinement takes the share
     nearest under the estimate before. Only one row per group is kept between the steps.
     """
-    start = rows.groupBy(*keys).agg(F.count("*").alias("_n"), *(F.percentile_approx(f"_v{i}", [0.25, 0.5, 0.75], 1000).alias(f"_q{i}") for i in _N))
+    start = rows.groupBy(*keys).agg(*(F.percentile_approx(f"_v{i}", [0.25, 0.5, 0.75], 1000).alias(f"_q{i}") for i in _N))
     spread = {f"_c{i}{i}": ((F.col(f"_q{i}")[2] - F.col(f"_q{i}")[0]) / 1.35) ** 2 for i in _N}
     none = {f"_c{i}{j}": F.lit(0.0) for i in _N for j in range(i)}
-    start = start.where(F.col("_n") >= SMALLEST_GROUP).withColumns({f"_m{i}": F.col(f"_q{i}")[1] for i in _N} | spread | none)
-    estimates = _factor(start, keys)
+    moments = start.withColumns({f"_m{i}": F.col(f"_q{i}")[1] for i in _N} | spread | none)
     for _ in range(STEPS + 1):
-        measured = _with_group_values(rows, estimates, keys).withColumn("_d", _distance())
+        measured = _with_group_values(rows, _factor(moments, keys), keys).withColumn("_d", _distance())
         cuts = checkpoint(measured.groupBy(*keys).agg(F.percentile_approx("_d", CENTRAL, 1000).alias("_cut")))
         central = _with_group_values(measured, cuts, keys).where(F.col("_d") <= F.col("_cut"))
         means = [F.avg(f"_v{i}").alias(f"_m{i}") for i in _N]
         spreads = [(F.covar_pop(f"_v{i}", f"_v{j}") * _CENTRAL_SHRINKS).alias(f"_c{i}{j}") for i in _N for j in range(i + 1)]
-        estimates = _factor(central.groupBy(*keys).agg(*means, *spreads), keys)
-    return estimates
+        moments = central.groupBy(*keys).agg(F.count("*").alias("_n"), *means, *spreads)
+    return checkpoint(moments)
+
+
+def _blend(moments: DataFrame) -> DataFrame:
+    """Per language and source, the moments of its own documents mixed with BORROWED ones of the wider group.
+
+    A mixture spreads over both centres, so documents of a small group that differs are not far out,
+    while a handful of odd ones weigh next to nothing.
+    """
+    pairs = [(i, j) for i in _N for j in range(i + 1)]
+    names = [*(f"_m{i}" for i in _N), *(f"_c{i}{j}" for i, j in pairs)]
+
+    def mix(own: DataFrame, wider: DataFrame, keys: list[str]) -> DataFrame:
+        wider = wider.select(*keys, *(F.col(name).alias(f"{name}_w") for name in names))
+        joined = _with_group_values(own, wider, keys)
+        share = F.col("_n") / (F.col("_n") + BORROWED)
+        apart = [F.col(f"_m{i}") - F.col(f"_m{i}_w") for i in _N]
+        mixed = {name: share * F.col(name) + (1 - share) * F.col(f"{name}_w") for name in names}
+        between = {f"_c{i}{j}": mixed[f"_c{i}{j}"] + share * (1 - share) * apart[i] * apart[j] for i, j in pairs}
+        return checkpoint(joined.select("lang", "source", "_n", *(value.alias(name) for name, value in (mixed | between).items())))
+
+    every = moments.where("level = 2").withColumns({f"_c{i}{i}": F.col(f"_c{i}{i}") + _LEAST_VARIANCE[i] * UNCERTAIN / F.col("_n") for i in _N})
+    every = every.withColumn("level", F.lit(1))
+    languages = mix(moments.where("level = 1"), every, ["level"])
+    return mix(moments.where("level = 0"), languages, ["lang"])
 
 
 def _factor(moments: DataFrame, keys: list[str]) -> DataFrame:

@@ -130,6 +130,18 @@ def test_small_sources_are_judged_by_their_language_and_rare_languages_by_all(sp
     assert kept == set(range(1410))
 
 
+@pytest.mark.parametrize("size", [100, 199, 201])
+def test_no_number_of_documents_changes_the_quality_rule(spark, size):
+    """Made-up texts: clean ones and five of junk, in a table of one source."""
+    pick = random.Random(12)
+    clean = [" ".join("w" * pick.randint(3, 8) for _ in range(pick.randint(40, 400))) + f" {i}" for i in range(size - 5)]
+    junk = [" ".join(pick.choice(["#$", "&&", "abc"]) for _ in range(100)) + f" {i}" for i in range(5)]
+    table = spark.createDataFrame([(i, t, "en", "web") for i, t in enumerate(clean + junk)], "doc_id long, text string, lang string, source string")
+    found = _by_id(quality.quality_rules(table))
+    assert {i for i, row in found.items() if row.kept or row.base_failed} == set(range(size - 5))
+    assert all(found[i].n_symbols == len(re.findall(r"[#*$%&|<>]", t)) for i, t in enumerate(clean + junk))
+
+
 def test_near_duplicates_equal_comparing_all_pairs(documents):
     sets = []
     for text in TEXTS:
