@@ -26,6 +26,7 @@ from splitlens.operators import (
     reconciliation,
     revenue_impact,
     revenue_intervals,
+    revisions,
     survival,
     usage_adjustment,
 )
@@ -298,3 +299,8 @@ def matched_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_lift_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue effect of each treatment with intervals that hold up when a few large bookings dominate."""
     return revenue_intervals.revenue_lift_intervals(curated_outcomes(spark, data_dir))
+
+
+def readout_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each experiment's results still change in the weeks after its end, to tell when a readout is final."""
+    return revisions.readout_revisions(_sources(spark, data_dir))
