@@ -23,7 +23,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two columns of one type, read in both directions. Each round hangs all neighbours
     of a node on the smallest of them, first the larger and then the smaller ones, so chains shrink
     geometrically. A round's links are written to shared storage and nothing is collected. Nulls and
-    links of a node to itself are ignored; an empty table gives an empty result.
+    links of a node to itself are ignored; an empty table gives an empty result. Smallest neighbours are
+    written before they are joined, as Spark splits a hub's share of a join only if nothing else needs
+    its rows together.
     """
     a, b = links.columns
     edges = links.select(F.greatest(a, b).alias("u"), F.least(a, b).alias("v")).where(f"`{a}` != `{b}`").distinct()
@@ -33,9 +35,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if nested.isEmpty() and edges.groupBy("u").count().where("count > 1").isEmpty():
             break  # every node hangs directly on a smallest one, and on no other
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
+        lowest = checkpoint(both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m")))
         edges = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-        lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
+        lowest = checkpoint(edges.groupBy("u").agg(F.min("v").alias("m")))
         hung = edges.join(lowest, "u").where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = _written(hung.unionByName(lowest.withColumnRenamed("m", "v")).distinct())
     roots = edges.select(F.col("v").alias("u"), "v").distinct()

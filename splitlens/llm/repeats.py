@@ -104,7 +104,8 @@ def repeated_windows(documents: DataFrame, *, id_column: str = "doc_id", size: i
     texts = documents.select(F.col(id_column).alias("id"), F.col("text").cast("string").alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     runs = texts.mapInArrow(_find_runs(size), f"anchor long, run long, id {kind}, start int, count int")
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written first, so that the join needs the runs of an anchor together for nothing else and Spark can split a common one.
+    shared = checkpoint(runs.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     runs = checkpoint(runs.join(shared, "anchor"))
 
     branches = runs.groupBy("run").agg(F.count("*").alias("n"), F.min(F.struct("id", "start", "count", "anchor")).alias("one"))
