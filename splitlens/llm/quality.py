@@ -150,19 +150,21 @@ def _blend(moments: DataFrame) -> DataFrame:
     pairs = [(i, j) for i in _N for j in range(i + 1)]
     names = [*(f"_m{i}" for i in _N), *(f"_c{i}{j}" for i, j in pairs)]
 
-    def mix(own: DataFrame, wider: DataFrame, keys: list[str]) -> DataFrame:
-        wider = wider.select(*keys, *(F.col(name).alias(f"{name}_w") for name in names))
-        joined = _with_group_values(own, wider, keys)
+    def mix(own: DataFrame) -> DataFrame:
+        """Mix the moments of each row with the wider ones beside them."""
         share = F.col("_n") / (F.col("_n") + BORROWED)
         apart = [F.col(f"_m{i}") - F.col(f"_m{i}_w") for i in _N]
         mixed = {name: share * F.col(name) + (1 - share) * F.col(f"{name}_w") for name in names}
         between = {f"_c{i}{j}": mixed[f"_c{i}{j}"] + share * (1 - share) * apart[i] * apart[j] for i, j in pairs}
-        return checkpoint(joined.select("lang", "source", "_n", *(value.alias(name) for name, value in (mixed | between).items())))
+        return checkpoint(own.select("lang", "source", *(value.alias(name) for name, value in (mixed | between).items())))
 
-    every = moments.where("level = 2").withColumns({f"_c{i}{i}": F.col(f"_c{i}{i}") + _LEAST_VARIANCE[i] * UNCERTAIN / F.col("_n") for i in _N})
-    every = every.withColumn("level", F.lit(1))
-    languages = mix(moments.where("level = 1"), every, ["level"])
-    return mix(moments.where("level = 0"), languages, ["lang"])
+    every = moments.where("level = 2").first()  # one row, and none only if there are no documents
+    known = every.asDict() if every else dict.fromkeys(["_n", *names], 1.0)
+    for i in _N:
+        known[f"_c{i}{i}"] += _LEAST_VARIANCE[i] * UNCERTAIN / known["_n"]
+    languages = mix(moments.where("level = 1").withColumns({f"{name}_w": F.lit(known[name]) for name in names}))
+    wider = languages.select("lang", *(F.col(name).alias(f"{name}_w") for name in names))
+    return mix(_with_group_values(moments.where("level = 0"), wider, ["lang"]))
 
 
 def _factor(moments: DataFrame, keys: list[str]) -> DataFrame:
