@@ -139,23 +139,24 @@ def raw_outcomes_build(sources: RawSources, root: str, as_of: str) -> DataFrame:
     return outcomes
 
 
-def affected_experiments(sources: RawSources, new_web_hits: DataFrame, new_finance: DataFrame) -> list[str]:
-    """Experiments whose outcomes new rows can change.
+def affected_experiments(
+    published: DataFrame, id_links: DataFrame, new_web_hits: DataFrame, new_finance: DataFrame
+) -> DataFrame:
+    """Experiments whose outcomes new rows can change, one ``experiment_name`` each.
 
-    New exposures touch their own experiment; new finance rows touch every
-    experiment their person was exposed to. The result is a list of
-    experiment names, which is bounded by the experiment catalogue.
+    New exposures touch their own experiment. New finance rows touch the experiments in which their
+    person has a published outcome: someone without one was not exposed, was exposed outside the
+    window or had converted before, and more finance rows change none of that. So earlier web hits
+    are not read. A person is also found under the logged ids linked to them, as an outcome may have
+    been published before the link was known.
     """
-    exposed = (
-        new_web_hits.filter(F.col("hit_type") == F.lit(assignments.EXPOSURE))
-        .select("experiment_name")
-        .filter(F.col("experiment_name").isNotNull())
-    )
-    persons = new_finance.select("person_id").distinct()
-    rows = assignments.first_exposure(assignments.exposures(sources.web_hits), sources.id_links)
-    via_finance = rows.join(persons, "person_id", "left_semi").select("experiment_name")
-    names = exposed.union(via_finance).distinct().collect()
-    return sorted(r["experiment_name"] for r in names)
+    exposed = new_web_hits.filter(F.col("hit_type") == F.lit(assignments.EXPOSURE)).select("experiment_name")
+    persons = new_finance.select("person_id")
+    logged = id_links.join(persons, "person_id", "left_semi").select("user_id")
+    ids = persons.union(logged).toDF("id").distinct()
+    outcomes = published.select("experiment_name", F.explode(F.array("person_id", "user_id")).alias("id"))
+    via_finance = outcomes.join(ids, "id", "left_semi").select("experiment_name")
+    return exposed.filter(F.col("experiment_name").isNotNull()).union(via_finance).distinct()
 
 
 def incremental_outcomes_refresh(
@@ -167,21 +168,24 @@ def incremental_outcomes_refresh(
     recomputed (the experiment filter is pushed to the web-hit scan) and
     their partitions replaced; other partitions keep their files. An
     experiment that has no eligible visitor left is emptied. A run that stops
-    while partitions are swapped can leave one missing until it is rerun,
-    which gives the full table.
+    while partitions are swapped can leave one missing; the next run also
+    computes every configured experiment without a partition, which gives
+    the full table.
     Returns the whole published folder read back.
     """
-    touched = affected_experiments(sources, new_web_hits, new_finance)
     spark = sources.web_hits.sparkSession
     schema = _schema_of(funnel.curated_outcomes(sources))
+    published = sinks.read_published(spark, outcomes_path, schema)
+    touched = {row[0] for row in affected_experiments(published, sources.id_links, new_web_hits, new_finance).collect()}
+    configured = {row[0] for row in sources.experiments.select("experiment_name").distinct().collect()}
+    touched |= configured - {None} - sinks.published_experiments(published)
     if touched:
-        scoped = sources.replace(web_hits=sources.web_hits.filter(F.col("experiment_name").isin(touched)))
+        scoped = sources.replace(web_hits=sources.web_hits.filter(F.col("experiment_name").isin(sorted(touched))))
         refreshed = funnel.curated_outcomes(scoped).persist()
         sinks.publish_by_experiment(refreshed, outcomes_path)
         left = {row[0] for row in refreshed.select("experiment_name").distinct().collect()}  # bounded like touched
         refreshed.unpersist()
-        emptied = [name for name in touched if name not in left]
-        sinks.empty_experiments(spark, outcomes_path, schema, emptied)
+        sinks.empty_experiments(spark, outcomes_path, schema, sorted(touched - left))
     return sinks.read_published(spark, outcomes_path, schema)
 
 

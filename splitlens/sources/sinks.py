@@ -7,7 +7,9 @@ how late data is folded in without touching other experiments.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -69,6 +71,16 @@ def empty_experiments(spark: SparkSession, path: str, schema: StructType, experi
         nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{PARTITION_COLUMN}={folder}")
 
 
+def published_experiments(published: DataFrame) -> set[str]:
+    """Experiments that have a folder in what :func:`read_published` returned, emptied ones included.
+
+    Taken from the file names, so no data is read. They are encoded twice: once by Spark as folder
+    names, and once as a web address.
+    """
+    folders = (re.search(f"/{PARTITION_COLUMN}=([^/]*)/", file) for file in published.inputFiles())
+    return {unquote(unquote(folder[1])) for folder in folders if folder}
+
+
 def read_published(
     spark: SparkSession,
     path: str,

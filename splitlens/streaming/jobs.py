@@ -36,11 +36,8 @@ def _stored_schema(table: str, columns: tuple[str, ...]) -> StructType:
 
 def _store(rows: DataFrame, key: str, table_path: str, checkpoint_location: str, available_now: bool) -> StreamingQuery:
     """Upsert every micro-batch of ``rows`` into a table with one row per ``key``."""
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.upsert_batch(batch, batch_id, table_path, [key])
-
-    writer = rows.writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(upsert)
+    table = keyed_table.KeyedWriter(table_path, [key])
+    writer = rows.writeStream.option("checkpointLocation", checkpoint_location).foreachBatch(table.upsert)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -1,55 +1,102 @@
 """A keyed table that streaming jobs upsert into, exactly once.
 
-``upsert_batch`` writes a micro-batch under ``<table>/form=batch/batch_id=<n>``, overwriting that
-folder, so a batch replayed after a failure replaces its own earlier attempt. For every key,
-``read_keyed`` returns the row of the latest batch. Every ``COMPACT_EVERY`` batches all earlier ones
-are folded into one under ``form=compact``; reads then start from there and prune what it replaces,
-so their cost does not grow with the number of batches. No row passes through the driver.
+Each micro-batch is one part of the table, a folder named after the batches it holds. For every key,
+``read_keyed`` returns the row of the latest batch. After every ``FOLD`` parts of a size, these are
+folded into one larger part, and larger parts are left alone until there are ``FOLD`` of theirs. So
+a row is rewritten once each time the number of batches grows ``FOLD``-fold, and a table has a few
+dozen parts however long its job runs.
+
+A folded part counts from the next batch on. That batch starts only after the fold has ended, so a
+part that a stopped job left unfinished is never read. No row passes through the driver.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-COMPACT_EVERY = 20
+FOLD = 20
 
+#: The first and the last batch of a part.
+Part = tuple[int, int]
 
-def _folder(table_path: str, form: str, batch_id: int) -> str:
-    return f"{table_path.rstrip('/')}/form={form}/batch_id={batch_id}"
 
+def _folder(table_path: str, part: Part) -> str:
+    return f"{table_path.rstrip('/')}/first_batch={part[0]}/last_batch={part[1]}"
 
-def upsert_batch(
-    batch: DataFrame, batch_id: int, table_path: str, keys: Sequence[str], compact_every: int = COMPACT_EVERY
-) -> None:
-    """Write one micro-batch of new or changed keys; idempotent per ``batch_id``."""
-    batch.write.mode("overwrite").parquet(_folder(table_path, "batch", batch_id))
-    if (batch_id + 1) % compact_every == 0:
-        rows = read_keyed(batch.sparkSession, table_path, batch.schema, keys, compacted_before=batch_id)
-        rows.write.mode("overwrite").parquet(_folder(table_path, "compact", batch_id))
 
+def current_parts(spark: SparkSession, table_path: str, schema: StructType) -> list[Part]:
+    """The parts that together hold each batch once, oldest first."""
+    files = " ".join(spark.read.schema(schema).parquet(table_path).inputFiles())
+    found = {(int(a), int(b)) for a, b in re.findall(r"/first_batch=(\d+)/last_batch=(\d+)/", files)}
+    latest = max((last for _, last in found), default=-1)
+    finished = [(first, last) for first, last in found if first == last or last < latest]
+    current: list[Part] = []
+    for first, last in sorted(finished, key=lambda part: (part[0], -part[1])):
+        if not current or first > current[-1][1]:
+            current.append((first, last))
+    return current
 
-def read_keyed(
-    spark: SparkSession, table_path: str, schema: StructType, keys: Sequence[str], compacted_before: int | None = None
-) -> DataFrame:
-    """The current row of every key: the one written by the latest batch.
 
-    ``compacted_before`` ignores compactions from that batch on, so that one can be written again.
-    """
-    placed = StructType([*schema.fields, StructField("form", StringType()), StructField("batch_id", LongType())])
-    versions = spark.read.schema(placed).parquet(table_path)
-    compactions = versions.filter(F.col("form") == F.lit("compact"))
-    if compacted_before is not None:
-        compactions = compactions.filter(F.col("batch_id") < F.lit(compacted_before))
-    last = compactions.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        current = versions.filter(F.col("form") == F.lit("batch"))
-    else:
-        start = F.when(F.col("form") == F.lit("compact"), F.col("batch_id") == F.lit(last))
-        current = versions.filter(start.otherwise(F.col("batch_id") > F.lit(last)))
+def _read_parts(spark: SparkSession, table_path: str, schema: StructType, keys: Sequence[str], parts: list[Part]) -> DataFrame:
+    if not parts:
+        return spark.createDataFrame([], schema)
+    placed = StructType([*schema.fields, *(StructField(name, LongType()) for name in ("first_batch", "last_batch"))])
+    folders = [_folder(table_path, part) for part in parts]
+    rows = spark.read.schema(placed).option("basePath", table_path).parquet(*folders)
     values = [c for c in schema.fieldNames() if c not in keys]
-    latest = current.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_row"))
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("last_batch")).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values]).select(*schema.fieldNames())
+
+
+def read_keyed(spark: SparkSession, table_path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The current row of every key: the one written by the latest batch."""
+    return _read_parts(spark, table_path, schema, keys, current_parts(spark, table_path, schema))
+
+
+class KeyedWriter:
+    """Upserts the micro-batches of one run of a job.
+
+    Folders that a fold replaced are deleted at the next fold, so that whoever began to read them has
+    that long to finish. Only folders that this writer made itself are deleted: those of an earlier
+    run stay, unread, for the owner of the table to remove.
+    """
+
+    def __init__(self, table_path: str, keys: Sequence[str], fold: int = FOLD) -> None:
+        self.table_path, self.keys, self.fold = table_path, keys, fold
+        self._made: set[Part] = set()
+        self._replaced: set[Part] = set()
+
+    def _write(self, rows: DataFrame, part: Part) -> None:
+        rows.write.mode("append").parquet(_folder(self.table_path, part))
+        self._made.add(part)
+
+    def upsert(self, batch: DataFrame, batch_id: int) -> None:
+        """Write one micro-batch of new or changed keys.
+
+        A batch that is replayed after a failure adds the same rows once more, which reads as one.
+        """
+        self._write(batch, (batch_id, batch_id))
+        size = self.fold
+        while (batch_id + 1) % (size * self.fold) == 0:
+            size *= self.fold
+        if (batch_id + 1) % size:
+            return
+        spark = batch.sparkSession
+        parts = [part for part in current_parts(spark, self.table_path, batch.schema) if part[0] > batch_id - size]
+        if len(parts) < 2:
+            return
+        self._write(_read_parts(spark, self.table_path, batch.schema, self.keys, parts), (parts[0][0], batch_id))
+        self._delete(spark, self._replaced)
+        self._replaced = self._made.intersection(parts)
+
+    def _delete(self, spark: SparkSession, parts: set[Part]) -> None:
+        context = spark.sparkContext
+        for part in parts:
+            folder = context._jvm.org.apache.hadoop.fs.Path(_folder(self.table_path, part))
+            folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+        self._made -= parts

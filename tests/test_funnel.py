@@ -11,6 +11,7 @@ import uuid
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from splitlens.operators import assignments, deepdive, funnel
 from splitlens.plans import jobs
@@ -202,3 +203,32 @@ def test_refresh_empties_an_experiment_that_loses_all_its_visitors(spark, source
     for _ in range(2):
         refreshed = jobs.incremental_outcomes_refresh(full, sources.web_hits.limit(0), late, path)
         assert refreshed.count() == 0
+
+
+def test_refresh_finds_touched_experiments_without_earlier_web_hits(spark, sources):
+    known = [("a", 1, 1), ("b", 2, 20), ("c", 3, 3), ("d", 40, 40)]
+    published = spark.createDataFrame(known, "experiment_name string, person_id long, user_id long")
+    links = spark.createDataFrame([(40, 4, "login", at(jan(1)))], schemas.ID_LINKS)  # linked after publishing
+    late = [(950 + p, p, at(jan(2)), "conversion", None, "billing", at(jan(25))) for p in (1, 4, 99)]
+    late = spark.createDataFrame(late, schemas.FINANCE_EVENTS)
+    found = jobs.affected_experiments(published, links, sources.web_hits.limit(0), late)
+    assert {r.experiment_name for r in found.collect()} == {"a", "d"}
+    found = jobs.affected_experiments(published, links, sources.web_hits, late.limit(0))
+    assert {r.experiment_name for r in found.collect()} == {EXP}
+
+
+def test_refresh_restores_an_experiment_whose_folder_is_missing(spark, sources, scratch):
+    from helpers import assert_rows_match
+
+    def named(table, name="50% off: a/b"):
+        return table.withColumn("experiment_name", F.when(F.col("experiment_name") == EXP, name).otherwise(F.col("experiment_name")))
+
+    sources = sources.replace(web_hits=named(sources.web_hits), experiments=named(sources.experiments))
+    path = f"{scratch}/refresh-{uuid.uuid4().hex[:8]}"
+    expected = funnel.curated_outcomes(sources)
+    other = expected.withColumn("experiment_name", F.lit("finished"))
+    sinks.publish_by_experiment(other, path, replace_all=True)  # as if a stop had left only this one
+    nothing_new = (sources.web_hits.limit(0), sources.finance_events.limit(0))
+    restored = jobs.incremental_outcomes_refresh(sources, *nothing_new, path)
+    assert_rows_match(restored, expected.union(other).collect())
+    assert sinks.published_experiments(restored) == {"finished", "50% off: a/b"}

@@ -76,12 +76,12 @@ def test_person_dates_count_each_finance_row_once(spark, scratch):
     assert got[8].first_conversion_ts == naive(4) and got[8].bookings == 0
 
 
-def test_replayed_batch_replaces_its_earlier_attempt(spark, scratch):
+def test_replayed_batch_counts_once(spark, scratch):
     table = os.path.join(scratch, f"keyed-{uuid.uuid4().hex[:8]}")
     schema = "k bigint, v double"
-    keyed_table.upsert_batch(spark.createDataFrame([(1, 1.0), (2, 2.0)], schema), 0, table, ["k"])
-    keyed_table.upsert_batch(spark.createDataFrame([(2, 5.0)], schema), 1, table, ["k"])
-    keyed_table.upsert_batch(spark.createDataFrame([(2, 5.0)], schema), 1, table, ["k"])
+    keyed_table.KeyedWriter(table, ["k"]).upsert(spark.createDataFrame([(1, 1.0), (2, 2.0)], schema), 0)
+    for _ in range(2):
+        keyed_table.KeyedWriter(table, ["k"]).upsert(spark.createDataFrame([(2, 5.0)], schema), 1)
     resolved = keyed_table.read_keyed(spark, table, spark.createDataFrame([], schema).schema, ["k"])
     assert_rows_match(resolved, [(1, 1.0), (2, 5.0)])
 
@@ -98,10 +98,41 @@ def test_finance_rows_count_however_late_they_arrive(spark, scratch):
     assert got == {7: (115.0, 2), 8: (5.0, 1)}
 
 
-def test_compaction_keeps_the_latest_rows_and_can_be_replayed(spark, scratch):
+def modified(folder: str) -> dict[str, float]:
+    return {entry.name: entry.stat().st_mtime_ns for entry in os.scandir(folder)}
+
+
+def test_folding_leaves_larger_parts_alone_and_deletes_what_it_replaced(spark, scratch):
+    table = os.path.join(scratch, f"keyed-{uuid.uuid4().hex[:8]}")
+    schema = spark.createDataFrame([], "k bigint, v double").schema
+    writer, expected, early = keyed_table.KeyedWriter(table, ["k"], fold=3), {}, {}
+    for batch in range(8):
+        rows = [(batch % 4, float(batch)), (10 + batch, 0.5)]
+        writer.upsert(spark.createDataFrame(rows, schema), batch)
+        expected |= dict(rows)
+        assert_rows_match(keyed_table.read_keyed(spark, table, schema, ["k"]), list(expected.items()))
+        if batch == 3:
+            early = modified(f"{table}/first_batch=0/last_batch=2")
+    assert keyed_table.current_parts(spark, table, schema) == [(0, 2), (3, 5), (6, 6), (7, 7)]
+    assert modified(f"{table}/first_batch=0/last_batch=2") == early
+    assert os.listdir(f"{table}/first_batch=0") == ["last_batch=2"]  # the first three batches are gone
+    assert not os.listdir(f"{table}/first_batch=1") and os.listdir(f"{table}/first_batch=4")
+    writer.upsert(spark.createDataFrame([(0, 9.0)], schema), 8)
+    writer.upsert(spark.createDataFrame([(1, 9.0)], schema), 9)
+    assert keyed_table.current_parts(spark, table, schema) == [(0, 8), (9, 9)]
+    assert_rows_match(keyed_table.read_keyed(spark, table, schema, ["k"]), list((expected | {0: 9.0, 1: 9.0}).items()))
+
+
+def test_a_stop_within_a_fold_loses_nothing(spark, scratch):
     table = os.path.join(scratch, f"keyed-{uuid.uuid4().hex[:8]}")
-    for batch, rows in enumerate([[(1, 1.0), (2, 2.0)], [(2, 5.0)], [(3, 3.0)], [(1, 9.0)], [(4, 4.0)]]):
-        for _ in range(2):
-            keyed_table.upsert_batch(spark.createDataFrame(rows, "k bigint, v double"), batch, table, ["k"], compact_every=2)
-    resolved = keyed_table.read_keyed(spark, table, spark.createDataFrame([], "k bigint, v double").schema, ["k"])
-    assert_rows_match(resolved, [(1, 9.0), (2, 5.0), (3, 3.0), (4, 4.0)])
+    schema = spark.createDataFrame([], "k bigint, v double").schema
+    for batch, rows in enumerate([[(1, 1.0), (2, 2.0)], [(2, 5.0)]]):
+        keyed_table.KeyedWriter(table, ["k"]).upsert(spark.createDataFrame(rows, schema), batch)
+    # Made up for the test: a fold of both batches that was stopped after one of its rows.
+    spark.createDataFrame([(1, 1.0)], schema).write.parquet(f"{table}/first_batch=0/last_batch=1")
+    assert_rows_match(keyed_table.read_keyed(spark, table, schema, ["k"]), [(1, 1.0), (2, 5.0)])
+    restarted = keyed_table.KeyedWriter(table, ["k"], fold=2)
+    restarted.upsert(spark.createDataFrame([(2, 5.0)], schema), 1)
+    restarted.upsert(spark.createDataFrame([(3, 3.0)], schema), 2)
+    assert keyed_table.current_parts(spark, table, schema) == [(0, 1), (2, 2)]
+    assert_rows_match(keyed_table.read_keyed(spark, table, schema, ["k"]), [(1, 1.0), (2, 5.0), (3, 3.0)])
