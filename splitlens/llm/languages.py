@@ -20,6 +20,8 @@ from splitlens.llm.words import LOWER, small_batches, utf8
 
 #: Trigrams are hashed into this many counters.
 BUCKETS = 1 << 13
+#: Texts whose trigrams are counted together; each takes BUCKETS counters.
+TEXTS_AT_ONCE = 512
 #: Up to this many languages have a bit for every way to divide them in two.
 EXHAUSTIVE = 6
 #: A prediction is ambiguous if the second language's share of the score is above this.
@@ -89,9 +91,11 @@ def train_languages(labelled: DataFrame) -> LanguageModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
         for batch in small_batches(batches, 1, 1 << 20):
-            counts, names = _trigrams(batch.column(1)), np.array(batch.column(0).to_pylist(), object)
-            for name in set(names):
-                sums[name] = sums.get(name, 0) + counts[names == name].sum(0, dtype=np.float64)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
+                counts, names = _trigrams(part.column(1)), np.array(part.column(0).to_pylist(), object)
+                for name in set(names):
+                    sums[name] = sums.get(name, 0) + counts[names == name].sum(0, dtype=np.float64)
         for name, total in sums.items():
             seen = np.flatnonzero(total)
             yield pa.record_batch([pa.array([name] * len(seen), pa.string()), seen, total[seen]], ["lang", "bucket", "n"])
@@ -122,8 +126,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, *, id_column:
         known = shared.value
         names = np.array([*known.languages, UNDETERMINED], object)
         for batch in small_batches(batches, 1, 1 << 20):
-            for at in range(0, len(batch), 512):
-                part = batch.slice(at, 512)
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(at, TEXTS_AT_ONCE)
                 texts = part.column(1)
                 data, offsets = utf8(texts)
                 letters = np.diff(np.r_[0, np.cumsum(_ASCII_LETTER[data])][offsets]) > 0

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from splitlens.llm.license_texts import SENTENCES
 from splitlens.llm.words import LOWER, NOT_ALPHANUMERIC, small_batches, utf8, word_hashes
 
 #: Phrases that are always reported, wherever their words stand in a row, and their labels.
@@ -113,7 +114,7 @@ class Rule(NamedTuple):
 
 @lru_cache(maxsize=1)
 def signature_rules() -> tuple[Rule, ...]:
-    """All rules, highest priority first: declared ids, names with a version, grants, names, other notices."""
+    """All rules, highest priority first: declared ids, names with a version, grants and license texts, names, other notices."""
     rules = []
 
     def add(label: str, pattern: str, keywords: str, priority: int, weight: float) -> None:
@@ -128,6 +129,8 @@ def signature_rules() -> tuple[Rule, ...]:
             number = version.removesuffix(".0").replace(".", " ") + ("(?: 0)?" if version.endswith(".0") else "")
             add(f"{name}-{version}", f"spdx license identifier {name.replace('-', ' ')} {number}", "spdx", 5, 0.99)
             add(f"{name}-{version}", f"{pattern}(?: license)?(?: version| v)? ?v?{number}", keywords, 3, 0.95)
+    for label, keyword, pattern in SENTENCES:
+        add(label, pattern, keyword, 2, 0.9)
     for label, pattern, keywords in NOTICES:
         add(label, pattern, keywords, 0, 0.5)
     return tuple(sorted(rules, key=lambda r: -r.priority))

@@ -24,6 +24,8 @@ STEP = 16
 HIDDEN = 8
 #: Labelled texts per class that word and character evidence is counted on, and that the network is trained on.
 MOST_COUNTED, MOST_TRAINED = 4000, 1500
+#: Longer texts, in bytes, are scored but not learned from. So the sample has at most 2 * MOST_COUNTED * LONGEST bytes.
+LONGEST = 1 << 15
 EPOCHS = 6
 #: Standard errors taken off the log-odds of a word or character sequence.
 SURE = 2.5
@@ -233,12 +235,12 @@ def train(texts: pa.Array, toxic: np.ndarray) -> ToxicityModel:
 def train_toxicity(documents: DataFrame, labels: DataFrame, *, id_column: str = "doc_id") -> ToxicityModel:
     """Fit on up to MOST_COUNTED texts of each class, chosen by a hash of their ids.
 
-    `labels` has the id and `toxic`, 1 or 0; rows without a label or text are left out.
+    `labels` has the id and `toxic`, 1 or 0; rows without a label or text, or with one over LONGEST, are left out.
     """
     order = F.xxhash64(id_column)
     classes = [labels.where(F.col("toxic") == c).select(id_column, "toxic").orderBy(order, id_column).limit(MOST_COUNTED) for c in (0, 1)]
     sample = documents.select(id_column, F.col("text").cast("string").alias("text")).join(F.broadcast(classes[0].unionByName(classes[1])), id_column)
-    rows = sample.where("text is not null").select("text", "toxic", order.alias("place")).toArrow().sort_by("place").combine_chunks()
+    rows = sample.where(F.octet_length("text") <= LONGEST).select("text", "toxic", order.alias("place")).toArrow().sort_by("place").combine_chunks()
     texts = rows["text"].combine_chunks() if len(rows) else pa.array([], pa.string())
     return train(texts, np.array(rows["toxic"].to_pylist(), int) == 1)
 
