@@ -122,3 +122,29 @@ def test_outliers_are_found_without_shuffling_the_rows(spark, folder):
     """Few experiments hold all rows, so the thresholds go to the rows and not the other way round."""
     plan = plan_of(staging_queries.outlier_slice(spark, folder))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def _shuffled_bytes(node) -> int:
+    """Bytes that all exchanges of an executed plan have written, before compression."""
+    kind = node.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_bytes(node.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_bytes(node.plan())
+    own = node.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(_shuffled_bytes(node.children().apply(i)) for i in range(node.children().size()))
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_hits_delivered_once_are_not_shuffled_whole(spark, monkeypatch, words):
+    """Made-up hits of over a kilobyte, one in a hundred delivered twice. A bitmap too small for them costs only time."""
+    from pyspark.sql import functions as F
+
+    from splitlens.operators import assignments
+
+    monkeypatch.setattr(assignments, "_BITMAP_WORDS", words)
+    hits = spark.range(10_100).select(F.nullif(F.col("id") % 10_000, F.lit(5)).alias("hit_id")).withColumn("page_url", F.repeat(F.sha2(F.coalesce("hit_id", F.lit(5)).cast("string"), 256), 20))
+    deduped = assignments.dedupe_web_hits(hits)
+    assert sorted(deduped.collect(), key=str) == sorted(hits.distinct().collect(), key=str)
+    if words > 1:
+        assert _shuffled_bytes(deduped._jdf.queryExecution().executedPlan()) < 10_000 * 1280 / 10
