@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from splitlens.llm.storage import checkpoint
 from splitlens.llm.suffixes import LONGEST, stand_earlier
-from splitlens.llm.words import mix, small_batches, utf8, windows
+from splitlens.llm.words import mix, rolling, small_batches, utf8
 
 WINDOW, ANCHOR = 50, 20
 #: Fingerprints that one merge handles, and the least number of merges.
@@ -34,6 +34,7 @@ _MERGED, _LEAST_PARTS = 1 << 20, 256
 _TURNS = 2
 _VALUES = np.random.default_rng(50).integers(1, 1 << 63, 256, np.int64).astype(np.uint64)
 _CODEC = "zstd"
+_BLOCK = 1 << 15
 
 
 def _make_shards(longest: int):
@@ -60,26 +61,40 @@ class Runs:
     """The runs of a shard: fingerprints of anchor and text, first window and number of windows."""
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, size: int) -> None:
-        values = _VALUES[data]
-        phrases = windows(values, min(ANCHOR, size))
+        phrase, n = min(ANCHOR, size), max(len(data) - size + 1, 0)
         place = np.uint64((1 << len(data).bit_length()) - 1)
-        lowest = (phrases & ~place) | np.arange(len(phrases), dtype=np.uint64)
-        span, covered = size - min(ANCHOR, size) + 1, 1
-        while covered < span:  # the smallest of 2, 4, 8, ... neighbours, then of the whole window
-            step = min(covered, span - covered)
-            lowest = np.minimum(lowest[:-step], lowest[step:]) if len(lowest) > step else lowest[:0]
-            covered += step
-        lengths = np.maximum(np.diff(offsets) - size + 1, 0)
-        begins = np.repeat(offsets[:-1] - (np.cumsum(lengths) - lengths), lengths) + np.arange(lengths.sum())
-        places = (lowest[begins] & place).astype(np.int64)
-        new = np.ones(len(places), bool)
-        new[1:] = (places[1:] != places[:-1]) | (begins[1:] != begins[:-1] + 1)
-        edges = np.flatnonzero(new)
-        self.windows = windows(values, size)
-        self.first, self.count = begins[edges], np.diff(np.r_[edges, len(places)])
-        self.anchor = phrases[places[edges]]
-        ends = mix(self.windows[self.first + self.count - 1] + self.count.astype(np.uint64))
-        self.text = mix(self.windows[self.first] + ends) if len(edges) else self.anchor
+        self._windows = np.empty(n, np.uint64)
+        edges, anchors, last = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], -1
+        for start in range(0, n, _BLOCK):  # short enough for the processor's cache
+            stop = min(start + _BLOCK, n)
+            values = _VALUES[data[start : stop + size - 1]]
+            self._windows[start:stop] = rolling(values, size)
+            phrases = rolling(values, phrase)
+            lowest = (phrases & ~place) | np.arange(start, start + len(phrases), dtype=np.uint64)
+            span, covered = size - phrase + 1, 1
+            while covered < span:  # the smallest of 2, 4, 8, ... neighbours, then of the whole window
+                step = min(covered, span - covered)
+                lowest = np.minimum(lowest[:-step], lowest[step:])
+                covered += step
+            places = (lowest & place).astype(np.int64)
+            new = np.r_[places[0] != last, places[1:] != places[:-1]]
+            texts = offsets[np.searchsorted(offsets, start) : np.searchsorted(offsets, stop)]
+            new[texts - start] = True
+            new = np.flatnonzero(new)
+            edges.append(new + start)
+            anchors.append(phrases[places[new] - start])
+            last = places[-1]
+        first = np.concatenate(edges)
+        ends = offsets[np.searchsorted(offsets, first, "right")] - size + 1  # of the windows within the text
+        whole = first < ends
+        self.first, self.anchor = first[whole], mix(np.concatenate(anchors)[whole])
+        self.count = np.minimum(np.r_[first[1:], n][whole], ends[whole]) - self.first
+        ends = mix(self.windows(self.first + self.count - 1) + self.count.astype(np.uint64))
+        self.text = mix(self.windows(self.first) + ends)
+
+    def windows(self, places: np.ndarray) -> np.ndarray:
+        """Fingerprints of the windows that start at the places."""
+        return mix(self._windows[places])
 
     def places(self, chosen: np.ndarray) -> np.ndarray:
         """Where the windows of the chosen runs start."""
@@ -121,9 +136,12 @@ def _answer(table: pa.Table, starts: np.ndarray, keys: np.ndarray, *flags: np.nd
 
 
 def _stand_in_earlier_shard(keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    merged, first = np.unique(keys, return_index=True)
-    own = np.repeat(starts[:-1], np.diff(starts))
-    return first[np.searchsorted(merged, keys)] < own
+    order = np.argsort(keys, kind="stable")
+    merged = keys[order]
+    groups = np.flatnonzero(np.r_[True, merged[1:] != merged[:-1]][: len(keys)])
+    first = np.empty(len(keys), np.int64)
+    first[order] = np.repeat(order[groups], np.diff(np.r_[groups, len(keys)]))
+    return first < np.repeat(starts[:-1], np.diff(starts))
 
 
 def _merge_runs(table: pa.Table) -> pa.Table:
@@ -152,12 +170,26 @@ def _send_windows(size: int, bits: int, turn: int):
         for batch in batches:
             for shard, ends, packed, open_ in zip(*batch.columns, strict=True):
                 runs = Runs(*_read_shard(ends, packed), size)
-                keys = np.unique(runs.windows[runs.places(_in(runs.text, open_))])
-                yield _send(shard, keys[keys % np.uint64(_TURNS) == turn][:, None], bits)
+                keys = runs.windows(runs.places(_in(runs.text, open_)))
+                yield _send(shard, np.unique(keys[keys % np.uint64(_TURNS) == turn])[:, None], bits)
 
     return send
 
 
+def _spans(gone: list[np.ndarray], offsets: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the stretches covered by windows at the given places start and end; none reaches over two texts."""
+    marked = np.zeros(offsets[-1], bool)
+    for places in gone:
+        marked[places] = True
+    places = np.flatnonzero(marked)
+    if not len(places):
+        return places, places
+    apart = np.flatnonzero(np.diff(places) >= size) + 1
+    here = places[apart]
+    apart = apart[(here - places[apart - 1] > size) | (offsets[np.searchsorted(offsets, here)] == here)]
+    return places[np.r_[0, apart]], places[np.r_[apart - 1, len(places) - 1]] + size
+
+
 def _cut(size: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -165,22 +197,20 @@ def _cut(size: int):
                 data, offsets = _read_shard(ends, packed)
                 runs = Runs(data, offsets, size)
                 some = runs.places(_in(runs.text, open_))
-                gone = [runs.places(_in(runs.text, earlier)), some[_in(runs.windows[some], known)]]
+                gone = [runs.places(_in(runs.text, earlier)), some[_in(runs.windows(some), known)]]
                 if len(offsets) > 2:
-                    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-                    gone.append(stand_earlier(data, text, np.arange(len(data)) + size <= offsets[1:][text], size))
-                change = np.zeros(len(data) + 1, np.int64)
-                for places in gone:
-                    change += np.bincount(places, minlength=len(change)) - np.bincount(places + size, minlength=len(change))
-                removed = np.cumsum(change)[:-1] > 0
-                sums = np.r_[0, np.cumsum(removed)]
-                opens = removed.copy()
-                opens[1:] &= ~removed[:-1]
-                opens[offsets[:-1][offsets[:-1] < len(data)]] = removed[offsets[:-1][offsets[:-1] < len(data)]]
-                spans = np.r_[0, np.cumsum(opens)]
-                kept = [data[i:j][~removed[i:j]].tobytes() for i, j in zip(offsets, offsets[1:], strict=False)]
-                counts = [np.diff(offsets), np.diff(sums[offsets]), np.diff(spans[offsets])]
-                yield pa.record_batch([ids.values, *counts, pa.array(kept, pa.binary())], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+                    gone.append(stand_earlier(data, offsets, size))
+                begins, ends = _spans(gone, offsets, size)
+                text = np.searchsorted(offsets, begins, "right") - 1
+                n_spans = np.bincount(text, minlength=len(ids.values))
+                n_removed = np.bincount(text, ends - begins, len(ids.values)).astype(np.int64)
+                change = np.zeros(len(data) + 1, np.int8)
+                change[begins] += 1
+                change[ends] -= 1
+                left = data[np.cumsum(change[:-1], dtype=np.int8) == 0]
+                bounds = (offsets - np.r_[0, np.cumsum(n_removed)]).astype(np.int32)
+                kept = pa.Array.from_buffers(pa.binary(), len(ids.values), [None, pa.py_buffer(bounds), pa.py_buffer(left)])
+                yield pa.record_batch([ids.values, np.diff(offsets), n_removed, n_spans, kept], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     return cut
 

@@ -11,7 +11,13 @@ _FIRST = 5  # bytes that fit beside a place
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
-    """Places of all suffixes, ordered by their first `depth` bytes at least.
+    """Places of all suffixes, ordered by their first `depth` bytes."""
+    return _ordered(data, depth)[0]
+
+
+def _ordered(data: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The suffix array; then places of the suffixes that share their first `depth` bytes with another
+    one, in its order, and where the group of each starts in it.
 
     Larsson and Sadakane's refinement: suffixes with equal first h bytes form a group, and the group of
     the suffix h bytes further on orders them by 2h bytes. Only groups that are still open take part.
@@ -19,38 +25,36 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     n = len(data)
     if n > LONGEST:
         raise ValueError(f"a suffix array takes at most {LONGEST} bytes")
-    padded = np.r_[data, np.zeros(_FIRST, np.uint8)].astype(np.uint64)
-    keys = np.zeros(n, np.uint64)
-    for k in range(_FIRST):
-        keys = keys << np.uint64(8) | padded[k : k + n]
-    keys = np.sort(keys << np.uint64(_BITS) | np.arange(n, dtype=np.uint64))
-    order = (keys & np.uint64(LONGEST)).astype(np.int64)
-    group = _group_starts(keys >> np.uint64(_BITS), np.arange(n))
-    rank = np.zeros(n + 1, np.int64)  # 0 is the empty suffix
-    rank[order] = group + 1
-    open_, size = np.arange(n), _FIRST
-    while size < depth:
-        group = rank[order[open_]]
-        shared = np.zeros(len(open_) + 1, bool)
-        shared[1:-1] = group[1:] == group[:-1]
-        keep = shared[1:] | shared[:-1]
-        open_, group = open_[keep], group[keep]
-        if not len(open_):
-            break
-        places = order[open_]
-        further = rank[np.minimum(places + size, n)]
-        keys = np.sort((group << 2 * _BITS | further << _BITS | places).astype(np.uint64))
-        order[open_] = places = (keys & np.uint64(LONGEST)).astype(np.int64)
-        rank[places] = _group_starts(keys >> np.uint64(_BITS), open_) + 1
-        size *= 2
-    return order
-
-
-def _group_starts(keys: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """For sorted keys that stand at places `at` of the order, the place where each one's group starts."""
-    new = np.ones(len(keys), bool)
-    new[1:] = keys[1:] != keys[:-1]
-    return np.maximum.accumulate(np.where(new, at, 0)) if len(keys) else at
+    padded = np.r_[data, np.zeros(8, np.uint8)]
+    keys = np.ndarray((n,), ">u8", padded, strides=(1,)).astype(np.uint64)
+    size = min(_FIRST, depth)
+    keys >>= np.uint64(64 - 8 * size)
+    keys <<= np.uint64(_BITS)
+    keys |= np.arange(n, dtype=np.uint64)
+    at = np.arange(n, dtype=np.int32)
+    order, open_ = np.empty(n, np.int32), np.ones(n, bool)
+    rank = np.zeros(n + depth, np.uint32)  # 0 is the empty suffix
+    while True:
+        keys.sort()
+        places = (keys & np.uint64(LONGEST)).astype(np.int32)
+        new = np.ones(len(keys) + 1, bool)
+        np.greater(keys[1:] ^ keys[:-1], np.uint64(LONGEST), out=new[1:-1])
+        group = np.maximum.accumulate(at * new[:-1])
+        order[at] = places
+        rank[places] = group + 1
+        alone = new[1:] & new[:-1]
+        open_[places[alone]] = False
+        at = at[~alone]
+        if size >= depth or not len(at):
+            return order, places[~alone], group[~alone]
+        step = min(size, depth - size)
+        places = np.flatnonzero(open_)  # in the order of the text, so that memory is read in one go
+        keys = rank[:n][open_].astype(np.uint64)
+        keys <<= np.uint64(_BITS)
+        keys |= rank[step : n + step][open_]
+        keys <<= np.uint64(_BITS)
+        keys |= places.astype(np.uint64)
+        size += step
 
 
 def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -79,15 +83,15 @@ def common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     return np.maximum(length[of] - (np.arange(n) - start[of]), 0)
 
 
-def stand_earlier(data: np.ndarray, text: np.ndarray, valid: np.ndarray, size: int) -> np.ndarray:
-    """Places whose window of `size` bytes also starts in an earlier text. `text` numbers the text of
-    each place; only `valid` places have a whole window within their text."""
-    order = suffix_array(data, size)
-    if not len(order):
-        return order
-    shared = common_prefixes(data, order)[order] >= size
-    shared[0] = False
-    starts = np.flatnonzero(~shared)
-    owner = np.where(valid, text, text[-1] + 1)[order]
-    first = np.repeat(np.minimum.reduceat(owner, starts), np.diff(np.r_[starts, len(order)]))
-    return order[valid[order] & (owner > first)]
+def stand_earlier(data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+    """Places whose window of `size` bytes also starts in an earlier text. Text i lies between
+    offsets i and i + 1, and only windows within one text count."""
+    _, places, group = _ordered(data, size)
+    text = np.searchsorted(offsets, places, "right") - 1
+    whole = places + size <= offsets[text + 1]
+    places, group, text = places[whole], group[whole], text[whole]
+    if not len(places):
+        return places
+    starts = np.flatnonzero(np.r_[True, group[1:] != group[:-1]])
+    first = np.repeat(np.minimum.reduceat(text, starts), np.diff(np.r_[starts, len(places)]))
+    return places[text > first]

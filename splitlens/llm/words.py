@@ -114,14 +114,19 @@ def word_hashes(
     return np.concatenate(hashes), np.searchsorted(np.concatenate(starts), offsets)
 
 
-def windows(hashes: np.ndarray, size: int) -> np.ndarray:
-    """Fingerprint of every run of `size` consecutive words; empty when there are fewer."""
+def rolling(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Like `windows`, but similar runs may have similar values."""
     if len(hashes) < size:
         return np.empty(0, np.uint64)
     n = len(hashes)
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(hashes * powers(_BASE, n), out=sums[1:])
-    return mix((sums[size:] - sums[:-size]) * powers(_INVERSE, n)[: n - size + 1])
+    return (sums[size:] - sums[:-size]) * powers(_INVERSE, n)[: n - size + 1]
+
+
+def windows(hashes: np.ndarray, size: int) -> np.ndarray:
+    """Fingerprint of every run of `size` consecutive words; empty when there are fewer."""
+    return mix(rolling(hashes, size))
 
 
 def small_batches(batches: Iterator[pa.RecordBatch], column: int, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:

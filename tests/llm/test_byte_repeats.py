@@ -23,6 +23,35 @@ def test_suffix_array_and_common_prefixes(letters):
             assert shared[b] == next((k for k in range(len(text) - max(a, b)) if text[a + k] != text[b + k]), len(text) - max(a, b))
 
 
+@pytest.mark.parametrize("size", [3, 5, 12, 50])
+def test_one_sort_to_the_window_size_finds_earlier_windows(size):
+    """Random texts, some of them empty or shorter than a window."""
+    pick = random.Random(size)
+    texts = [bytes(pick.choices(b"ab\x00", k=pick.randint(0, 90))) for _ in range(40)]
+    texts += [pick.choice(texts) + pick.choice(texts) for _ in range(20)]
+    offsets = np.cumsum([0, *map(len, texts)])
+    seen: set[bytes] = set()
+    expected = []
+    for start, text in zip(offsets.tolist(), texts, strict=False):
+        own = [text[i : i + size] for i in range(len(text) - size + 1)]
+        expected += [start + i for i, window in enumerate(own) if window in seen]
+        seen |= set(own)
+    found = suffixes.stand_earlier(np.frombuffer(b"".join(texts), np.uint8), offsets, size)
+    assert expected and sorted(found.tolist()) == expected
+
+
+def test_runs_do_not_depend_on_the_blocks_they_are_read_in(monkeypatch):
+    pick = random.Random(3)
+    lengths = [0, 49, 50, 51, 0, 700, 3000, 1, 64, 0]
+    data, offsets = np.frombuffer(bytes(pick.choices(b"abcdef ", k=sum(lengths))), np.uint8), np.cumsum([0, *lengths])
+    whole = byte_repeats.Runs(data, offsets, 50)
+    assert whole.count.sum() == sum(max(n - 49, 0) for n in lengths)
+    monkeypatch.setattr(byte_repeats, "_BLOCK", 64)
+    parts = byte_repeats.Runs(data, offsets, 50)
+    for name in ("first", "count", "anchor", "text"):
+        assert np.array_equal(getattr(whole, name), getattr(parts, name)), name
+
+
 def _expected(texts: list[str | None], size: int) -> list[tuple]:
     """Texts in the order of their documents."""
     seen: set[bytes] = set()
