@@ -6,8 +6,8 @@ what stands in an earlier document of the same shard. Shards then meet without a
 1. Of the phrases in each window, the one with the smallest fingerprint is its anchor. Neighbouring
    windows with one anchor form a run, about one for every fifteen bytes.
 2. Each shard sends sorted fingerprints of its distinct runs. Lists of one range of fingerprints are
-   merged, and a binary search in the merged list tells each shard which of its runs stand in an earlier
-   one as a whole, and which share no more than their anchor.
+   merged, and the merged list tells each shard which of its runs stand in an earlier one as a whole,
+   and which share no more than their anchor.
 3. Only of the latter are single windows sent and merged in the same way.
 
 However many documents hold a passage, a shard names it once. Fingerprints have 64 bits.
